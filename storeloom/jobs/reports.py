@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeloom.jobs.common import context
-from storeloom.plans import marts, orders, roas, validation
+from storeloom.plans import marts, orders, quality, roas, validation
 from storeloom.sinks.tables import Warehouse
 
 # ------------------------------------------------------------ raw id and order checks
@@ -259,3 +259,96 @@ def roas_coverage(spark: SparkSession, root: str) -> DataFrame:
     cr = roas.campaign_roas(eff, camps)
     monthly = roas.monthly_roas(fact, perf, camps, c.star.calendar).checkpoint()
     return roas.roas_coverage(camps, cr, monthly, roas.roas_trends(monthly), roas.campaign_roas_stats(monthly))
+
+
+# ------------------------------------------------------------ quality and load checks
+
+
+def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each warehouse table; CRITICAL when empty."""
+    return quality.check_row_counts(context(spark, root).warehouse_tables())
+
+
+def check_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the required dimension columns."""
+    return quality.check_nulls(context(spark, root).warehouse_tables())
+
+
+def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated natural keys in the dimensions and the raw department tables."""
+    c = context(spark, root)
+    frames = {**c.warehouse_tables(), **{n: c.tables[n] for n in c.tables}}
+    return quality.check_duplicate_keys(frames, list(quality.DIMENSION_KEYS) + list(quality.RAW_KEYS))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys without a dimension row, per fact column."""
+    w = context(spark, root).warehouse_tables()
+    return quality.check_foreign_keys(w["fact_orders"], w)
+
+
+def check_business_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Negative amounts, future order dates and non-positive quantities."""
+    c = context(spark, root)
+    return quality.check_business_rules(c.fact_orders, c.star.calendar, c.settings.as_of)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Post-load quality suite, stored as ``quality_issues``; fails the run on CRITICAL."""
+    c = context(spark, root)
+    issues = Warehouse(spark).replace("quality_issues", quality.quality_issues(c.warehouse_tables(), c.settings.as_of))
+    return quality.quality_report(issues)
+
+
+def validate_star(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings for an empty customer, product or date dimension or order fact."""
+    return quality.validate_star(context(spark, root).warehouse_tables())
+
+
+def staging_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Gate between staging and warehouse: no products is an error."""
+    t = context(spark, root).tables
+    return quality.staging_gate(t["product_catalog"], t["customer_profiles"], t["order_headers"])
+
+
+def profile_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of every department table."""
+    return quality.profile_sources(dict(context(spark, root).tables))
+
+
+def count_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per department table."""
+    t = context(spark, root).tables
+    return quality.union_all([quality.count_duplicate_rows(t[n], n) for n in t])
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of department and warehouse tables, largest first."""
+    c = context(spark, root)
+    return quality.table_row_counts(dict(c.tables), c.warehouse_tables())
+
+
+def dimension_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Total and current rows per dimension and the calendar span."""
+    w = context(spark, root).warehouse_tables()
+    w.pop("fact_orders")
+    order = ("dim_customer", "dim_product", "dim_merchant", "dim_staff", "dim_campaign", "dim_date")
+    return quality.dimension_load_summary({n: w[n] for n in order})
+
+
+def fact_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the loaded order fact."""
+    return quality.fact_load_summary(context(spark, root).fact_orders)
+
+
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Run metrics for notification."""
+    c = context(spark, root)
+    s = c.star
+    return quality.run_metrics(s.customer, s.product, s.merchant, c.fact_orders, s.calendar, c.settings.as_of)
+
+
+def preview_latest_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most recent orders of the fact."""
+    c = context(spark, root)
+    return quality.preview_latest_orders(c.fact_orders, c.star.calendar)
