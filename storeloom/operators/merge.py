@@ -68,25 +68,27 @@ def add_columns(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 def merge_dimension(existing: DataFrame, source: DataFrame, natural_key: str, surrogate_key: str,
-                    attributes: Sequence[str], now_col: Column) -> DataFrame:
+                    attributes: Sequence[str], now_col: Column,
+                    new_member_defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Type 1 dimension load into an existing snapshot.
 
     Members present in the source keep their surrogate key and take the
     source attributes (``updated_at`` is stamped even if nothing changed).
     New natural keys get the next surrogate keys in ascending natural-key
     order. Members absent from the source are kept unchanged. Surrogate keys
-    never change.
+    never change. ``new_member_defaults`` fill the columns of new members
+    that the source does not carry (validity, audit and constant columns).
     """
     cols = existing.columns
+    defaults = dict(new_member_defaults or {})
     src = source.select(natural_key, *attributes)
     updated = _update_in_place(existing, src, natural_key, attributes, now_col)
     top = existing.agg(F.max(surrogate_key)).first()[0] or 0
     new_members = source.join(existing.select(natural_key), natural_key, "left_anti")
     numbered = rank_int_key(new_members, natural_key, surrogate_key, offset=int(top))
-    template = {c: F.lit(None) for c in cols}
     additions = numbered.select(
-        *[(F.col(c) if c in numbered.columns else template[c].cast(existing.schema[c].dataType)).alias(c)
-          for c in cols]
+        *[(F.col(c) if c in numbered.columns else defaults.get(c, F.lit(None)))
+          .cast(existing.schema[c].dataType).alias(c) for c in cols]
     )
     return updated.unionByName(additions)
 

@@ -41,6 +41,16 @@ def member_columns(now: datetime) -> list[Column]:
     ]
 
 
+def new_member_defaults(now: datetime, **constants: str) -> dict[str, Column]:
+    """Column values of a member added by a later load at ``now``."""
+    cols = {
+        "effective_date": ts(now), "end_date": ts(END_OF_TIME), "is_current": F.lit(True),
+        "created_at": ts(now), "updated_at": ts(now),
+    }
+    cols.update({k: F.lit(v) for k, v in constants.items()})
+    return cols
+
+
 def _nl(c: Column, name: str) -> list[Column]:
     return [c.isNull().alias(f"{name}_null"), c.alias(name)]
 
@@ -150,7 +160,7 @@ def dim_customer(profiles: DataFrame, jobs: DataFrame, now: datetime) -> DataFra
 def load_customers(existing: DataFrame, profiles: DataFrame, jobs: DataFrame, now: datetime) -> DataFrame:
     """Load the customer source into an existing dimension snapshot."""
     return merge_dimension(existing, customer_source(profiles, jobs), "customer_id", "customer_key",
-                           ["name", "job_title", "job_level"], ts(now))
+                           ["name", "job_title", "job_level"], ts(now), new_member_defaults(now))
 
 
 # ---------------------------------------------------------------- products
@@ -178,7 +188,7 @@ def dim_product(catalog: DataFrame, now: datetime) -> DataFrame:
 def load_products(existing: DataFrame, catalog: DataFrame, now: datetime) -> DataFrame:
     """Load the catalog into an existing product snapshot."""
     return merge_dimension(existing, product_source(catalog), "product_id", "product_key",
-                           ["product_name", "product_type", "price"], ts(now))
+                           ["product_name", "product_type", "price"], ts(now), new_member_defaults(now))
 
 
 # ---------------------------------------------------------------- merchants

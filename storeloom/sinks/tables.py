@@ -46,11 +46,15 @@ class Warehouse:
         return self._qualified(f"{name}__v{self._token}_{next(_seq)}")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the new content of ``name`` and return it read back."""
+        """Store ``df`` as the new content of ``name``.
+
+        Returns the stored version itself, which later replacements of
+        ``name`` do not change.
+        """
         version = self._new_version(name)
         df.write.format("parquet").saveAsTable(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS SELECT * FROM {version}")
-        return self.table(name)
+        return self.spark.table(version)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows to a plain table, creating it on first use."""
