@@ -118,23 +118,71 @@ def _parse_entity(c: str, prefix: str, mode: str) -> Column:
     return ids.lenient_id(c, prefix) if mode == "lenient" else ids.strict_id(c, prefix)
 
 
+@dataclass(frozen=True)
+class OrderSides:
+    """Every order-side table reduced to at most one row per ``order_id``.
+
+    ``headers``: order_id, user_id, estimated_arrival, transaction_date.
+    ``lines``: order_id, price_lines, total_quantity, price_sum, price_count.
+    ``products``: order_id, first_product_id, first_valid_product_id.
+    ``assignments``: order_id, merchant_id, staff_id.
+    ``touches``: order_id, campaign_id, availed.
+    ``delays``: order_id, delay_in_days.
+    """
+
+    headers: DataFrame
+    lines: DataFrame
+    products: DataFrame
+    assignments: DataFrame
+    touches: DataFrame
+    delays: DataFrame
+
+
+def reduce_order_sides(tables, complete_lines_only: bool = False) -> OrderSides:
+    """Batch reduction of the six order-side tables."""
+    return OrderSides(
+        headers=dedupe_order_headers(tables["order_headers"]).select(
+            "order_id", "user_id", "estimated_arrival", "transaction_date"),
+        lines=price_line_totals(tables["line_prices"], complete_lines_only),
+        products=_first_products(tables["line_products"]),
+        assignments=first_assignment(tables["order_assignments"]),
+        touches=first_touch(tables["campaign_touches"]).select("order_id", "campaign_id", "availed"),
+        delays=order_delays(tables["delivery_delays"]).select("order_id", "delay_in_days"),
+    )
+
+
+def _first_products(products: DataFrame) -> DataFrame:
+    lp = products.filter(F.col("order_id").isNotNull())
+    valid = ids.is_valid_key("product_id", ids.PRODUCT)
+    return lp.groupBy("order_id").agg(
+        F.min("product_id").alias("first_product_id"),
+        F.min(F.when(valid, F.col("product_id"))).alias("first_valid_product_id"),
+    )
+
+
+_PRODUCT_NUMBERS = {
+    "lenient_number": lambda: ids.lenient_id("first_product_id", ids.PRODUCT),
+    "strict_number": lambda: ids.strict_id("first_product_id", ids.PRODUCT),
+    "first_valid_number": lambda: ids.strict_id("first_valid_product_id", ids.PRODUCT),
+}
+
+
 def order_facts(tables, star: Star, now: datetime, rules: OrderFactRules = FULL_REFRESH) -> DataFrame:
     """One fact row per dated, deduplicated order under the given rules."""
-    headers = dedupe_order_headers(tables["order_headers"]).filter(F.col("transaction_date").isNotNull())
-    lines = price_line_totals(tables["line_prices"], rules.complete_lines_only)
-    products = representative_product(tables["line_products"]).select(
-        "order_id", F.col(rules.product_number).alias("_product_id")
-    )
-    assignments = first_assignment(tables["order_assignments"])
-    touches = first_touch(tables["campaign_touches"]).select("order_id", "campaign_id", "availed")
-    delays = order_delays(tables["delivery_delays"]).select("order_id", "delay_in_days")
+    return assemble_order_facts(reduce_order_sides(tables, rules.complete_lines_only), star, now, rules)
 
+
+def assemble_order_facts(sides: OrderSides, star: Star, now: datetime,
+                         rules: OrderFactRules = FULL_REFRESH) -> DataFrame:
+    """Join the reduced sides to the dated headers and resolve all keys."""
+    headers = sides.headers.filter(F.col("transaction_date").isNotNull())
+    products = sides.products.select("order_id", _PRODUCT_NUMBERS[rules.product_number]().alias("_product_id"))
     j = (
-        headers.join(lines, "order_id", "left")
+        headers.join(sides.lines, "order_id", "left")
         .join(products, "order_id", "left")
-        .join(assignments, "order_id", "left")
-        .join(touches, "order_id", "left")
-        .join(delays, "order_id", "left")
+        .join(sides.assignments, "order_id", "left")
+        .join(sides.touches, "order_id", "left")
+        .join(sides.delays, "order_id", "left")
         .select(
             "*",
             _parse_entity("user_id", ids.USER, rules.entity_ids).alias("_customer_key_id"),
