@@ -71,14 +71,5 @@ def rerun_idempotence(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def staging_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The staging gate over freshly landed staging tables."""
-    c = context(spark, root)
-    w = Warehouse(spark)
-    staging.ingest_staging(c.tables, w, c.settings.now).collect()
-    staged = staging.staged_tables(w)
-    return quality.staging_gate(staged["product_catalog"], staged["customer_profiles"], staged["order_headers"])
-
-
 __all__ = ["ingest_staging", "ingestion_summary", "daily_warehouse_run", "manual_warehouse_load",
-           "publish_marts", "rerun_idempotence", "staging_gate"]
+           "publish_marts", "rerun_idempotence"]
