@@ -352,3 +352,9 @@ def preview_latest_orders(spark: SparkSession, root: str) -> DataFrame:
     """The twenty most recent orders of the fact."""
     c = context(spark, root)
     return quality.preview_latest_orders(c.fact_orders, c.star.calendar)
+
+
+def quality_severity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Issue counts per severity of the post-load quality suite."""
+    c = context(spark, root)
+    return quality.severity_summary(quality.quality_issues(c.warehouse_tables(), c.settings.as_of))
