@@ -41,9 +41,16 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+# Stands for "no value" inside the CSV parser: an empty unquoted field becomes
+# this marker and then NULL, while a quoted empty field stays empty text.
+_NULL_MARK = "\u0000null\u0000"
+
+
 def _reader(spark: SparkSession, sep: str, multiline: bool):
     return (
         spark.read.option("header", True)
+        .option("nullValue", _NULL_MARK)
+        .option("emptyValue", "")
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
