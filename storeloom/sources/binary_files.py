@@ -61,6 +61,7 @@ class _FirstTable(HTMLParser):
         self._done = False
         self._row: list[str | None] | None = None
         self._cell: list[str] | None = None
+        self._has_content = False
 
     def handle_starttag(self, tag, attrs):
         if self._done:
@@ -71,13 +72,16 @@ class _FirstTable(HTMLParser):
             self._row = []
         elif self._depth == 1 and tag in ("td", "th") and self._row is not None:
             self._cell = []
+            self._has_content = False
+        elif self._cell is not None:
+            self._has_content = True
 
     def handle_endtag(self, tag):
         if self._done:
             return
         if tag in ("td", "th") and self._cell is not None and self._row is not None:
             text = "".join(self._cell)
-            self._row.append(text if text != "" else None)
+            self._row.append(text if (text != "" or self._has_content) else None)
             self._cell = None
         elif tag == "tr" and self._row is not None:
             self.rows.append(self._row)
@@ -90,10 +94,15 @@ class _FirstTable(HTMLParser):
     def handle_data(self, data):
         if self._cell is not None:
             self._cell.append(data)
+            self._has_content = True
 
 
 def html_first_table(content: bytes) -> list[list[str | None]]:
-    """Rows of cells of the first table of a page; an empty cell is NULL."""
+    """Rows of cells of the first table of a page.
+
+    A cell with no content at all is NULL; a cell holding anything, even an
+    empty element such as ``<span></span>``, is text (possibly empty).
+    """
     parser = _FirstTable()
     parser.feed(content.decode("utf-8"))
     parser.close()

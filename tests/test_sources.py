@@ -67,9 +67,9 @@ def test_json_three_shapes(spark):
 
 def test_html_first_table_only():
     page = ("<html><table><tr><th>order_id</th><th>delay_in_days</th></tr>"
-            "<tr><td>A&amp;B</td><td></td></tr><tr><td> é x </td><td>3</td></tr></table>"
+            "<tr><td>A&amp;B</td><td></td></tr><tr><td> é x </td><td><span></span></td></tr></table>"
             "<table><tr><td>other</td></tr></table></html>").encode()
-    assert binary_files.html_first_table(page) == [["order_id", "delay_in_days"], ["A&B", None], [" é x ", "3"]]
+    assert binary_files.html_first_table(page) == [["order_id", "delay_in_days"], ["A&B", None], [" é x ", ""]]
 
 
 def _xlsx_bytes() -> bytes:
