@@ -65,12 +65,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``df``.
 
-    The one-row side has a proven size bound of one row, so it is broadcast
-    on a constant equi-join key.
+    The row becomes one uncorrelated scalar subquery, evaluated once and
+    inlined as a constant: no join and no broadcast of ``df``'s rows. When
+    the one-row frame is an aggregate of ``df`` itself, checkpoint ``df``
+    first (see :func:`with_totals`) so the subquery reads the stored rows.
     """
-    left = df.withColumn("_scalar_key", F.lit(0))
-    right = one_row.withColumn("_scalar_key", F.lit(0))
-    return left.join(F.broadcast(right), "_scalar_key", "left").drop("_scalar_key")
+    packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
+
+
+def with_totals(grouped: DataFrame, *totals) -> DataFrame:
+    """Attach whole-table aggregates of ``grouped`` (shares of a total).
+
+    ``grouped`` is the result of an aggregation, one row per group; it is
+    checkpointed so the rows and the one-row total come from the same stored
+    result instead of two evaluations of the aggregation.
+    """
+    from storeloom.settings import checkpoint_dir
+
+    checkpoint_dir(grouped.sparkSession)
+    stored = grouped.checkpoint()
+    return with_scalars(stored, stored.agg(*totals))
 
 
 def combine_rows(*one_row_frames: DataFrame) -> DataFrame:

@@ -105,16 +105,30 @@ def staging_name(table: str) -> str:
     return f"staging_{table}"
 
 
+# Staging tables keyed by order: stored bucketed on order_id so the order
+# fact's per-order reductions and joins find their rows co-located.
+ORDER_KEYED = ("order_headers", "line_prices", "line_products", "order_assignments", "campaign_touches",
+               "delivery_delays")
+
+
+def staging_buckets(spark: SparkSession) -> int:
+    """Bucket count of order-keyed staging tables (``storeloom.staging.buckets``)."""
+    return int(spark.conf.get("storeloom.staging.buckets", spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ingest_staging(tables: Mapping[str, DataFrame], warehouse: Warehouse, now: datetime) -> DataFrame:
     """Replace each staging table with its department table, typed and stamped.
 
-    Returns ``(source_table, rows_read, rows_loaded)`` per table, counting
-    the raw table and the stored staging table.
+    Order-keyed tables are bucketed on ``order_id``. Returns
+    ``(source_table, rows_read, rows_loaded)`` per table, counting the raw
+    table and the stored staging table.
     """
     frames = []
+    buckets = staging_buckets(warehouse.spark)
     for name in DEPARTMENT_TABLES:
         raw = tables[name]
-        stored = warehouse.replace(staging_name(name), conform_schema(raw, STAGING_SCHEMAS[name], now))
+        bucket_by = (buckets, "order_id") if name in ORDER_KEYED else None
+        stored = warehouse.replace(staging_name(name), conform_schema(raw, STAGING_SCHEMAS[name], now), bucket_by)
         read = raw.agg(F.count(F.lit(1)).cast("bigint").alias("rows_read"))
         loaded = stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
         from storeloom.operators.grouping import with_scalars

@@ -45,14 +45,20 @@ class Warehouse:
     def _new_version(self, name: str) -> str:
         return self._qualified(f"{name}__v{self._token}_{next(_seq)}")
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store ``df`` as the new content of ``name``.
 
-        Returns the stored version itself, which later replacements of
-        ``name`` do not change.
+        ``bucket_by`` = (buckets, column) stores the rows hash-bucketed and
+        sorted on that column, so later aggregations and joins on it read
+        co-located rows without a shuffle. Returns the stored version
+        itself, which later replacements of ``name`` do not change.
         """
         version = self._new_version(name)
-        df.write.format("parquet").saveAsTable(version)
+        writer = df.write.format("parquet")
+        if bucket_by:
+            buckets, column = bucket_by
+            writer = writer.bucketBy(buckets, column).sortBy(column)
+        writer.saveAsTable(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS SELECT * FROM {version}")
         return self.spark.table(version)
 
