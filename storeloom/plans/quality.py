@@ -175,25 +175,25 @@ def quality_issues(tables: Mapping[str, DataFrame | None], as_of: date) -> DataF
     frames = []
     if missing:
         frames.append(spark.createDataFrame(
-            [("table_exists", CRITICAL, n, None, None, f"table {n} does not exist") for n in missing],
+            [("table_exists", CRITICAL, n, None, None, f"warehouse table {n} does not exist") for n in missing],
             "check_name string, severity string, table_name string, column_name string, "
             "affected_rows bigint, description string",
         ))
     counts = check_row_counts({n: present[n] for n in WAREHOUSE_TABLES if n in present})
     frames.append(counts.filter(~F.col("passed")).select(
-        F.lit("row_count").alias("check_name"), "severity", "table_name",
+        F.lit("check_row_counts").alias("check_name"), "severity", "table_name",
         F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("affected_rows"),
         F.concat(F.lit("fewer than 1 row: "), F.col("row_count").cast("string")).alias("description"),
     ))
     nulls = check_nulls(present, [c for c in NULL_CHECKS if c[0] in present])
     frames.append(nulls.filter(~F.col("passed")).select(
-        F.lit("null_values").alias("check_name"), "severity", "table_name", "column_name",
+        F.lit("check_nulls").alias("check_name"), "severity", "table_name", "column_name",
         F.col("null_count").alias("affected_rows"),
         F.concat(F.col("null_count").cast("string"), F.lit(" null values")).alias("description"),
     ))
     dups = check_duplicate_keys(present, [k for k in DIMENSION_KEYS if k[0] in present])
     frames.append(dups.filter(~F.col("passed")).select(
-        F.lit("duplicate_keys").alias("check_name"), "severity", "table_name", "column_name",
+        F.lit("check_duplicate_keys").alias("check_name"), "severity", "table_name", "column_name",
         F.col("surplus_rows").alias("affected_rows"),
         F.concat(F.col("repeated_keys").cast("string"), F.lit(" keys repeat")).alias("description"),
     ))
@@ -201,7 +201,7 @@ def quality_issues(tables: Mapping[str, DataFrame | None], as_of: date) -> DataF
         rels = [r for r in FOREIGN_KEYS if r[1] in present]
         fks = check_foreign_keys(present["fact_orders"], present, rels)
         frames.append(fks.filter(~F.col("passed")).select(
-            F.lit("foreign_key").alias("check_name"), "severity", F.lit("fact_orders").alias("table_name"),
+            F.lit("check_foreign_keys").alias("check_name"), "severity", F.lit("fact_orders").alias("table_name"),
             "column_name", F.col("orphan_count").alias("affected_rows"),
             F.concat(F.col("orphan_count").cast("string"), F.lit(" keys without a dimension row"))
             .alias("description"),

@@ -377,6 +377,200 @@ SELECT full_date, CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date
 FROM g
 """
 
+
+def _half_up(num: str, den: str, scale: int, decimal: str) -> str:
+    """SQL for num / den rounded half-up to ``scale`` places, exact in integers.
+
+    ``num`` and ``den`` must be integer expressions (cents, counts); NULL when
+    ``den`` is 0.
+    """
+    f = 10 ** scale
+    return (f"CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(CAST(sign({num}) * ((2 * abs({num}) * {f} + ({den})) "
+            f"// (2 * ({den}))) AS DECIMAL(38,0)) / {f} AS {decimal}) END")
+
+
+_PERFORMANCE = """
+touch_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY campaign_id ASC NULLS LAST, availed ASC NULLS LAST,
+        transaction_date ASC NULLS LAST, estimated_arrival ASC NULLS LAST) AS rn
+    FROM campaign_touches WHERE order_id IS NOT NULL
+),
+perf AS (
+    SELECT CAST(row_number() OVER (ORDER BY t.order_id) AS BIGINT) AS campaign_perf_key, dk.campaign_key,
+           t.order_id, c.date_key AS transaction_date_key, t.availed <> 0 AS availed,
+           CASE WHEN regexp_full_match(t.estimated_arrival, '[0-9]+days')
+                     THEN t.transaction_date + TRY_CAST(regexp_extract(t.estimated_arrival, '^([0-9]+)', 1) AS INTEGER)
+                WHEN regexp_full_match(t.estimated_arrival, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(t.estimated_arrival AS DATE) END AS estimated_arrival,
+           t.availed <> 0 AS conversion_flag
+    FROM touch_ranked t
+    LEFT JOIN dim_campaign dk ON dk.campaign_id = TRY_CAST(regexp_extract(t.campaign_id, '[0-9]+') AS INTEGER)
+    LEFT JOIN cal c ON c.full_date = t.transaction_date
+    WHERE t.rn = 1
+),
+costed AS (
+    SELECT campaign_key, campaign_name, campaign_description,
+           CAST(CASE campaign_name
+               WHEN 'me neither' THEN 150000.00 WHEN 'stick a fork in it' THEN 140000.00
+               WHEN 'you must be new here' THEN 135000.00 WHEN 'how do I get to the train station' THEN 145000.00
+               WHEN 'mind your own beeswax' THEN 120000.00 WHEN 'wouldn''t you know it' THEN 118000.00
+               WHEN 'pound for pound' THEN 119000.00
+               WHEN 'could be written on the back of a postage stamp' THEN 115000.00
+               WHEN 'on the huh' THEN 110000.00 WHEN 'would it hurt' THEN 117000.00
+               ELSE 100000.00 END AS DECIMAL(12,2)) AS campaign_cost
+    FROM dim_campaign
+)
+"""
+
+_STAR = "WITH" + _HEADERS + "," + _CALENDAR + "," + _DIMENSIONS + "," + _FACT + "," + _PERFORMANCE
+
+FACT_CAMPAIGN_PERFORMANCE_SQL = "WITH" + _CALENDAR + "," + _DIMENSIONS + "," + _PERFORMANCE + """
+SELECT campaign_perf_key, campaign_key, order_id, transaction_date_key, availed, estimated_arrival, conversion_flag,
+       TIMESTAMP '2024-06-30 00:00:00' AS created_at
+FROM perf
+"""
+
+DASHBOARD_SUMMARY_SQL = _STAR + f""",
+rows AS (
+    SELECT c.full_date, f.order_id, f.customer_key, f.gross_amount, f.quantity, p.order_id IS NOT NULL AS has_campaign,
+           COALESCE(p.availed, FALSE) AS used
+    FROM fact_orders f JOIN cal c ON c.date_key = f.order_date_key LEFT JOIN perf p ON p.order_id = f.order_id
+),
+g AS (
+    SELECT full_date, CAST(sum(gross_amount) * 100 AS HUGEINT) AS rev_cents, count(DISTINCT order_id) AS n_orders,
+           count(DISTINCT customer_key) AS n_customers, sum(quantity) AS qty,
+           count(DISTINCT order_id) FILTER (WHERE used) AS n_used,
+           count(DISTINCT order_id) FILTER (WHERE has_campaign) AS n_campaign,
+           CAST(COALESCE(sum(gross_amount) FILTER (WHERE used), 0) AS DECIMAL(24,2)) AS used_revenue
+    FROM rows GROUP BY full_date
+)
+SELECT full_date, CAST(rev_cents / 100 AS DECIMAL(24,2)) AS daily_revenue, CAST(n_orders AS BIGINT) AS daily_orders,
+       CAST(n_customers AS BIGINT) AS daily_customers,
+       {_half_up("rev_cents", "n_orders * 100", 2, "DECIMAL(16,2)")} AS avg_order_value,
+       CAST(qty AS BIGINT) AS daily_quantity_sold, CAST(0 AS DECIMAL(24,2)) AS daily_discounts,
+       CAST(n_used AS BIGINT) AS daily_campaigns_availed, CAST(n_campaign AS BIGINT) AS daily_campaign_orders,
+       {_half_up("n_used * 100", "n_campaign", 2, "DECIMAL(7,2)")} AS daily_campaign_avail_rate,
+       used_revenue AS daily_campaign_revenue
+FROM g
+"""
+
+MONTHLY_ROAS_SQL = _STAR + f""",
+rows AS (
+    SELECT date_trunc('month', c.full_date)::DATE AS month_year, k.campaign_name, k.campaign_cost, f.order_id,
+           f.gross_amount, p.availed
+    FROM fact_orders f JOIN perf p ON p.order_id = f.order_id JOIN costed k ON k.campaign_key = p.campaign_key
+    JOIN cal c ON c.date_key = f.order_date_key
+    WHERE k.campaign_cost > 0
+),
+g AS (
+    SELECT month_year, campaign_name, campaign_cost, count(DISTINCT order_id) AS n_orders,
+           CAST(sum(gross_amount) * 100 AS HUGEINT) AS rev_cents,
+           count(DISTINCT order_id) FILTER (WHERE availed) AS n_converted,
+           CAST(campaign_cost * 100 AS HUGEINT) AS cost_cents
+    FROM rows GROUP BY month_year, campaign_name, campaign_cost
+)
+SELECT month_year, campaign_name, campaign_cost, CAST(n_orders AS BIGINT) AS monthly_orders,
+       CAST(rev_cents / 100 AS DECIMAL(24,2)) AS monthly_revenue, CAST(campaign_cost AS DECIMAL(16,2)) AS avg_monthly_cost,
+       {_half_up("rev_cents", "cost_cents", 2, "DECIMAL(18,2)")} AS monthly_roas,
+       {_half_up("n_converted * 100", "n_orders", 2, "DECIMAL(7,2)")} AS monthly_conversion_rate,
+       CAST((rev_cents - cost_cents) / 100 AS DECIMAL(24,2)) AS monthly_profit,
+       date_trunc('quarter', month_year)::DATE AS quarter_year, CAST(year(month_year) AS INTEGER) AS year
+FROM g
+"""
+
+CAMPAIGN_EFFECTIVENESS_SQL = _STAR + f""",
+booked AS (SELECT campaign_key, CAST(round(campaign_cost * 0.8, 2) AS DECIMAL(12,2)) AS cost_amount
+           FROM costed WHERE campaign_cost > 0),
+rows AS (
+    SELECT k.campaign_name, k.campaign_description, k.campaign_cost,
+           CAST(COALESCE(b.cost_amount, 0) AS DECIMAL(22,2)) AS detailed_cost, p.order_id, p.availed,
+           COALESCE(f.gross_amount, 0) AS revenue
+    FROM perf p JOIN costed k ON k.campaign_key = p.campaign_key
+    LEFT JOIN booked b ON b.campaign_key = k.campaign_key
+    LEFT JOIN fact_orders f ON f.order_id = p.order_id
+),
+g AS (
+    SELECT campaign_name, campaign_description, campaign_cost, detailed_cost, count(DISTINCT order_id) AS n_orders,
+           count(*) FILTER (WHERE availed) AS n_availed, count(*) AS n_rows,
+           CAST(sum(revenue) * 100 AS HUGEINT) AS rev_cents, CAST(campaign_cost * 100 AS HUGEINT) AS c_cents,
+           CAST(detailed_cost * 100 AS HUGEINT) AS d_cents
+    FROM rows GROUP BY campaign_name, campaign_description, campaign_cost, detailed_cost
+)
+SELECT campaign_name, campaign_description, campaign_cost, detailed_cost, CAST(n_orders AS BIGINT) AS total_orders,
+       CAST(n_availed AS BIGINT) AS campaigns_availed,
+       {_half_up("n_availed * 100", "n_rows", 2, "DECIMAL(7,2)")} AS avail_rate,
+       CAST(rev_cents / 100 AS DECIMAL(24,2)) AS total_revenue,
+       CASE WHEN c_cents > 0 THEN {_half_up("rev_cents", "c_cents", 2, "DECIMAL(18,2)")} END AS roas_basic,
+       CASE WHEN d_cents > 0 THEN {_half_up("rev_cents", "d_cents", 2, "DECIMAL(18,2)")} END AS roas_detailed,
+       CAST(CASE WHEN c_cents > 0 THEN (rev_cents - c_cents) / 100 ELSE 0 END AS DECIMAL(24,2)) AS campaign_profit,
+       CASE WHEN c_cents > 0 THEN {_half_up("(rev_cents - c_cents) * 100", "c_cents", 2, "DECIMAL(18,2)")} END
+           AS profit_margin_pct
+FROM g
+"""
+
+FACT_SALES_LEGACY_SQL = "WITH" + _HEADERS + "," + _CALENDAR + "," + _DIMENSIONS + "," + _FACT + """,
+line_ranked AS (
+    SELECT order_id, price, TRY_CAST(NULLIF(regexp_replace(quantity, '[^0-9]', '', 'g'), '') AS BIGINT) AS qty,
+           row_number() OVER (PARTITION BY order_id ORDER BY price ASC NULLS LAST,
+               TRY_CAST(NULLIF(regexp_replace(quantity, '[^0-9]', '', 'g'), '') AS BIGINT) ASC NULLS LAST) AS rn
+    FROM line_prices WHERE order_id IS NOT NULL
+),
+legacy AS (
+    SELECT h.order_id,
+           CASE WHEN regexp_full_match(h.user_id, 'USER[0-9]+') THEN TRY_CAST(substr(h.user_id, 5) AS INTEGER) END AS cust_no,
+           TRY_CAST(regexp_extract(p.first_product_id, 'PRODUCT([0-9]+)', 1) AS INTEGER) AS prod_no,
+           CASE WHEN regexp_full_match(a.merchant_id, 'MERCHANT[0-9]+') THEN TRY_CAST(substr(a.merchant_id, 9) AS INTEGER) END AS merch_no,
+           CASE WHEN regexp_full_match(a.staff_id, 'STAFF[0-9]+') THEN TRY_CAST(substr(a.staff_id, 6) AS INTEGER) END AS staff_no,
+           TRY_CAST(regexp_extract(t.campaign_id, '[0-9]+') AS INTEGER) AS camp_no,
+           h.transaction_date, CAST(COALESCE(l.qty, 1) AS INTEGER) AS quantity,
+           CAST(COALESCE(l.price, 0) AS DECIMAL(10,2)) AS price,
+           d.order_id IS NOT NULL AS has_delay, d.delay_in_days
+    FROM hdr h
+    LEFT JOIN line_ranked l ON l.order_id = h.order_id AND l.rn = 1
+    LEFT JOIN prods p ON p.order_id = h.order_id
+    LEFT JOIN assign a ON a.order_id = h.order_id
+    LEFT JOIN touch t ON t.order_id = h.order_id
+    LEFT JOIN delay d ON d.order_id = h.order_id
+)
+SELECT x.order_id, COALESCE(dc.customer_key, -1) AS customer_key, COALESCE(dp.product_key, -1) AS product_key,
+       COALESCE(dm.merchant_key, -1) AS merchant_key, COALESCE(ds.staff_key, -1) AS staff_key,
+       COALESCE(dk.campaign_key, -1) AS campaign_key, COALESCE(c.date_key, -1) AS order_date_key,
+       x.quantity, x.price, CAST(x.price * x.quantity AS DECIMAL(14,2)) AS total_amount,
+       CAST(0 AS DECIMAL(14,2)) AS discount_amount, CAST(x.price * x.quantity AS DECIMAL(14,2)) AS net_amount,
+       CASE WHEN NOT x.has_delay THEN NULL WHEN x.delay_in_days <= 3 THEN TRUE ELSE FALSE END AS on_time_delivery
+FROM legacy x
+LEFT JOIN dim_customer dc ON dc.customer_id = x.cust_no
+LEFT JOIN dim_product dp ON dp.product_id = x.prod_no
+LEFT JOIN dim_merchant dm ON dm.merchant_id = x.merch_no
+LEFT JOIN dim_staff ds ON ds.staff_id = x.staff_no
+LEFT JOIN dim_campaign dk ON dk.campaign_id = x.camp_no
+LEFT JOIN cal c ON c.full_date = x.transaction_date
+"""
+
+INVALID_ID_REPORT_SQL = """
+WITH ids AS (
+    SELECT 'customer_profiles.user_id' AS column_name, user_id AS v, 'USER' AS prefix FROM customer_profiles
+    UNION ALL SELECT 'customer_jobs.user_id', user_id, 'USER' FROM customer_jobs
+    UNION ALL SELECT 'order_headers.user_id', user_id, 'USER' FROM order_headers
+    UNION ALL SELECT 'product_catalog.product_id', product_id, 'PRODUCT' FROM product_catalog
+    UNION ALL SELECT 'line_products.product_id', product_id, 'PRODUCT' FROM line_products
+    UNION ALL SELECT 'merchant_registry.merchant_id', merchant_id, 'MERCHANT' FROM merchant_registry
+    UNION ALL SELECT 'order_assignments.merchant_id', merchant_id, 'MERCHANT' FROM order_assignments
+    UNION ALL SELECT 'staff_roster.staff_id', staff_id, 'STAFF' FROM staff_roster
+    UNION ALL SELECT 'order_assignments.staff_id', staff_id, 'STAFF' FROM order_assignments
+),
+flagged AS (
+    SELECT column_name, v, regexp_full_match(v, prefix || '[0-9]+')
+           AND TRY_CAST(substr(v, length(prefix) + 1) AS INTEGER) IS NOT NULL AS valid
+    FROM ids
+)
+SELECT column_name, CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_ids,
+       CAST(count(*) FILTER (WHERE v IS NOT NULL AND NOT valid) AS BIGINT) AS invalid_ids,
+       CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid_ids,
+       CAST(count(DISTINCT v) FILTER (WHERE v IS NOT NULL AND NOT valid) AS BIGINT) AS distinct_invalid
+FROM flagged GROUP BY column_name
+"""
+
 # Name of each job -> its reference query.
 REFERENCE_SQL = {
     "dedupe_order_headers": DEDUPE_ORDER_HEADERS_SQL,
@@ -397,4 +591,10 @@ REFERENCE_SQL = {
     "customer_segments": CUSTOMER_SEGMENTS_SQL,
     "merchant_performance": MERCHANT_PERFORMANCE_SQL,
     "daily_sales": DAILY_SALES_SQL,
+    "fact_campaign_performance": FACT_CAMPAIGN_PERFORMANCE_SQL,
+    "dashboard_summary": DASHBOARD_SUMMARY_SQL,
+    "monthly_roas": MONTHLY_ROAS_SQL,
+    "campaign_effectiveness": CAMPAIGN_EFFECTIVENESS_SQL,
+    "fact_sales_legacy": FACT_SALES_LEGACY_SQL,
+    "invalid_id_report": INVALID_ID_REPORT_SQL,
 }
