@@ -46,3 +46,14 @@ def mean_price_amount(quantity: Column | str, price_sum: Column | str, price_cou
 
 def round_money(c: Column | str, precision: int = 14) -> Column:
     return F.round(_col(c), 2).cast(f"decimal({precision},2)")
+
+
+def sum_money(c: Column | str, precision: int = 24) -> Column:
+    """Exact sum of a 2-decimal money column, added as 64-bit integer cents.
+
+    A decimal sum widens past 18 digits and falls back to arbitrary
+    precision arithmetic; integer cents stay in generated 64-bit code. An
+    overflow (beyond 9.2e16 currency units) raises instead of wrapping.
+    """
+    cents = F.sum((_col(c) * 100).cast("bigint"))
+    return (cents.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).cast(f"decimal({precision},2)")

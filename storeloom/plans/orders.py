@@ -41,6 +41,28 @@ def dedupe_order_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def price_line_aggregates() -> list:
+    """Aggregates of price lines per order (prices summed as integer cents).
+
+    Summing cents as ``bigint`` keeps the addition in 64-bit arithmetic;
+    a decimal sum would widen past 18 digits and fall back to arbitrary
+    precision. Exact for any order whose prices total below 9.2e16.
+    """
+    return [
+        F.count(F.lit(1)).cast("bigint").alias("price_lines"),
+        F.sum(parse_quantity("quantity")).cast("bigint").alias("total_quantity"),
+        F.sum((F.col("price") * 100).cast("bigint")).alias("price_cents"),
+        F.count("price").cast("bigint").alias("price_count"),
+    ]
+
+
+def finish_price_totals(per_order: DataFrame) -> DataFrame:
+    """Turn summed cents back into a decimal price sum."""
+    cents = F.col("price_cents").cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")
+    return per_order.select("order_id", "price_lines", "total_quantity",
+                            cents.cast("decimal(22,2)").alias("price_sum"), "price_count")
+
+
 def price_line_totals(prices: DataFrame, complete_only: bool = False) -> DataFrame:
     """Per order: line count, total parsed quantity, price sum and count.
 
@@ -50,12 +72,7 @@ def price_line_totals(prices: DataFrame, complete_only: bool = False) -> DataFra
     p = prices.filter(F.col("order_id").isNotNull())
     if complete_only:
         p = p.filter(F.col("quantity").isNotNull() & F.col("price").isNotNull())
-    return p.groupBy("order_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("price_lines"),
-        F.sum(parse_quantity("quantity")).cast("bigint").alias("total_quantity"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").cast("bigint").alias("price_count"),
-    )
+    return finish_price_totals(p.groupBy("order_id").agg(*price_line_aggregates()))
 
 
 def order_line_rollup(prices: DataFrame) -> DataFrame:

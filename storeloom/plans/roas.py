@@ -19,7 +19,7 @@ from storeloom.functions.bands import (
     CONSISTENCY, MONTHLY_LEVELS, OVERALL_RATINGS, PROFITABILITY, ROAS_POOR, ROAS_RATINGS, band,
 )
 from storeloom.functions.dates import month_start, quarter_start
-from storeloom.functions.money import percent, ratio
+from storeloom.functions.money import percent, ratio, sum_money
 from storeloom.operators.grouping import combine_rows
 from storeloom.operators.merge import add_columns
 from storeloom.plans.dimensions import ts
@@ -96,7 +96,7 @@ def campaign_effectiveness(performance: DataFrame, campaigns: DataFrame, orders:
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
         F.count_if(F.col("availed")).cast("bigint").alias("campaigns_availed"),
         F.count(F.lit(1)).alias("_rows"),
-        F.coalesce(F.sum("gross_amount"), F.lit(0)).cast("decimal(24,2)").alias("total_revenue"),
+        F.coalesce(sum_money("gross_amount"), F.lit(0)).cast("decimal(24,2)").alias("total_revenue"),
     )
     c = F.col("campaign_cost")
     rev = F.col("total_revenue")
@@ -170,7 +170,7 @@ def _monthly_groups(rows: DataFrame) -> DataFrame:
     # order appears once per group and plain counts equal distinct counts.
     return rows.groupBy("month_year", "campaign_name", "campaign_cost").agg(
         F.count("order_id").cast("bigint").alias("monthly_orders"),
-        F.sum("gross_amount").cast("decimal(24,2)").alias("monthly_revenue"),
+        sum_money("gross_amount").alias("monthly_revenue"),
         F.count_if(F.col("availed")).cast("bigint").alias("_converted"),
     )
 
