@@ -55,17 +55,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def recommended_conf() -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     """Session settings this library is tuned for.
 
     Adaptive execution re-plans joins from runtime sizes (broadcasting small
-    dimensions, splitting skewed partitions) and coalesces small shuffle
-    partitions; ANSI mode stays on, so every parse uses ``try_*`` functions.
+    dimensions, splitting skewed partitions such as the hot product) and
+    coalesces small shuffle partitions toward the advisory size (64 MB), so
+    ``shuffle_partitions`` can be set for the largest shuffle (about the
+    shuffled bytes over 128 MB) and smaller ones shrink by themselves. Scan
+    splits of 128 MB keep every task's input well inside executor memory.
+    ANSI mode stays on, so every parse uses ``try_*`` functions and an
+    arithmetic overflow fails the job instead of producing wrong money.
     """
-    return {
+    conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf
