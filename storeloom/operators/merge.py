@@ -82,7 +82,7 @@ def merge_dimension(existing: DataFrame, source: DataFrame, natural_key: str, su
     cols = existing.columns
     defaults = dict(new_member_defaults or {})
     src = source.select(natural_key, *attributes)
-    updated = _update_in_place(existing, src, natural_key, attributes, now_col)
+    updated = update_from(existing, src, natural_key, attributes, now_col)
     top = existing.agg(F.max(surrogate_key)).first()[0] or 0
     new_members = source.join(existing.select(natural_key), natural_key, "left_anti")
     numbered = rank_int_key(new_members, natural_key, surrogate_key, offset=int(top))
@@ -93,8 +93,12 @@ def merge_dimension(existing: DataFrame, source: DataFrame, natural_key: str, su
     return updated.unionByName(additions)
 
 
-def _update_in_place(existing: DataFrame, src: DataFrame, natural_key: str,
-                     attributes: Sequence[str], now_col: Column) -> DataFrame:
+def update_from(existing: DataFrame, src: DataFrame, natural_key: str,
+                attributes: Sequence[str], now_col: Column) -> DataFrame:
+    """Overwrite ``attributes`` of members found in ``src`` and stamp ``updated_at``.
+
+    Members without a source row are returned unchanged.
+    """
     s = src.select(natural_key, *[F.col(a).alias(f"_src_{a}") for a in attributes]).withColumn(
         "_src_match", F.lit(True)
     )

@@ -168,3 +168,33 @@ def ingestion_summary(spark: SparkSession, root: str, manifest: Sequence[str] =
         F.lit(total).cast("bigint").alias("total_sources"),
         rate.alias("success_rate"),
     )
+
+
+def ingest_sources(spark: SparkSession, manifest: Mapping[str, str], warehouse: Warehouse, now: datetime,
+                   trusted_pickles: bool = False) -> DataFrame:
+    """Land folders of department files, in any mix of formats, as staging tables.
+
+    ``manifest`` maps each staging table (a department table name) to the
+    folder holding its files. Every readable file is decoded by the reader
+    of its extension, columns are matched by normalized name and cast to the
+    staging schema, and the table is replaced. A folder that does not exist
+    is reported ``missing`` and leaves its table untouched. Returns
+    ``(source_table, status, rows_loaded)`` per manifest entry.
+    """
+    from storeloom.sources.folders import scan_folder
+
+    results = []
+    buckets = staging_buckets(spark)
+    for name, folder in manifest.items():
+        try:
+            rows = scan_folder(spark, folder, STAGING_SCHEMAS[name], trusted_pickles)
+        except AnalysisException:
+            results.append(spark.createDataFrame([(name, "missing", 0)],
+                                                 "source_table string, status string, rows_loaded bigint"))
+            continue
+        stamped = rows.withColumn("loaded_at", ts(now))
+        bucket_by = (buckets, "order_id") if name in ORDER_KEYED else None
+        stored = warehouse.replace(staging_name(name), stamped, bucket_by)
+        results.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded")).select(
+            F.lit(name).alias("source_table"), F.lit("success").alias("status"), "rows_loaded"))
+    return union_all(results)

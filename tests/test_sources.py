@@ -127,3 +127,24 @@ def test_folder_listing_and_counts(spark):
     got = {r.path: (r.extension, r.reader, r.rows_read) for r in folders.rows_per_file(spark, d).collect()}
     assert got == {"a.CSV": ("csv", "csv", 2), "x/y/b.csv": ("csv", "csv", 1),
                    "notes.txt": ("txt", "skipped", 0), "x/README": ("", "skipped", 0)}
+
+
+def test_ingest_sources_from_mixed_folders(spark):
+    from datetime import datetime
+
+    from storeloom.plans.staging import ingest_sources
+    from storeloom.sinks.tables import Warehouse
+
+    d = _folder()
+    os.makedirs(os.path.join(d, "delays"))
+    with open(os.path.join(d, "delays", "a.csv"), "w") as f:
+        f.write("Unnamed: 0,Order Id,Delay In Days\n0,ORD1,2\n1,ORD2,\n")
+    with open(os.path.join(d, "delays", "b.json"), "w") as f:
+        json.dump([{"order_id": "ORD3", "delay_in_days": -1}], f)
+    wh = Warehouse(spark, database="ingest_test")
+    got = {r.source_table: (r.status, r.rows_loaded) for r in ingest_sources(
+        spark, {"delivery_delays": os.path.join(d, "delays"), "order_headers": os.path.join(d, "none")},
+        wh, datetime(2024, 6, 30)).collect()}
+    assert got == {"delivery_delays": ("success", 3), "order_headers": ("missing", 0)}
+    rows = sorted((r.order_id, r.delay_in_days) for r in wh.table("staging_delivery_delays").collect())
+    assert rows == [("ORD1", 2), ("ORD2", None), ("ORD3", -1)]
