@@ -571,6 +571,147 @@ SELECT column_name, CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER
 FROM flagged GROUP BY column_name
 """
 
+
+_WAREHOUSE = "WITH" + _HEADERS + "," + _CALENDAR + "," + _DIMENSIONS + "," + _FACT
+
+DAILY_SALES_GROSS_SQL = _WAREHOUSE + f""",
+g AS (
+    SELECT c.full_date, count(DISTINCT f.order_id) AS n_orders, count(DISTINCT f.customer_key) AS n_customers,
+           CAST(sum(f.gross_amount) * 100 AS HUGEINT) AS rev_cents, sum(f.quantity) AS qty
+    FROM fact_orders f JOIN cal c ON c.date_key = f.order_date_key
+    WHERE c.full_date >= DATE '2020-01-01'
+    GROUP BY c.full_date
+)
+SELECT full_date, CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(n_orders AS BIGINT) AS daily_orders, CAST(n_customers AS BIGINT) AS daily_customers,
+       CAST(rev_cents / 100 AS DECIMAL(24,2)) AS daily_revenue,
+       {_half_up("rev_cents", "n_orders * 100", 2, "DECIMAL(16,2)")} AS avg_order_value,
+       CAST(qty AS BIGINT) AS daily_quantity_sold
+FROM g
+"""
+
+ORDERS_WITH_DIMENSIONS_SQL = _WAREHOUSE + """
+SELECT f.order_id, f.quantity, f.unit_price, f.gross_amount, f.discount_amount, f.gross_amount AS net_amount,
+       f.availed, f.delivery_status, f.logistics_provider, f.processing_time_hours, f.on_time_delivery,
+       od.full_date AS order_date, CAST(year(od.full_date) AS INTEGER) AS order_year,
+       CAST(month(od.full_date) AS INTEGER) AS order_month, strftime(od.full_date, '%B') AS order_month_name,
+       CAST(quarter(od.full_date) AS INTEGER) AS order_quarter, strftime(od.full_date, '%A') AS order_day_name,
+       ad.full_date AS estimated_arrival_date, CAST(year(ad.full_date) AS INTEGER) AS arrival_year,
+       CAST(month(ad.full_date) AS INTEGER) AS arrival_month, strftime(ad.full_date, '%B') AS arrival_month_name,
+       dc.customer_id, dc.name AS customer_name, dc.job_title, dc.job_level,
+       dp.product_id, dp.product_name, dp.product_type, dp.price AS product_base_price,
+       dm.merchant_id, dm.merchant_name, ds.staff_id, ds.staff_name, CAST(NULL AS VARCHAR) AS staff_role,
+       dk.campaign_id, dk.campaign_name, dk.campaign_description, dk.discount AS campaign_discount
+FROM fact_orders f
+LEFT JOIN cal od ON od.date_key = f.order_date_key
+LEFT JOIN cal ad ON ad.date_key = f.estimated_arrival_key
+LEFT JOIN dim_customer dc ON dc.customer_key = f.customer_key
+LEFT JOIN dim_product dp ON dp.product_key = f.product_key
+LEFT JOIN dim_merchant dm ON dm.merchant_key = f.merchant_key
+LEFT JOIN dim_staff ds ON ds.staff_key = f.staff_key
+LEFT JOIN dim_campaign dk ON dk.campaign_key = f.campaign_key
+"""
+
+FACT_LOAD_SUMMARY_SQL = _WAREHOUSE + f""",
+s AS (
+    SELECT count(*) AS n, count(DISTINCT order_id) AS n_orders, count(DISTINCT order_date_key) AS n_dates,
+           count(DISTINCT customer_key) AS n_customers, count(DISTINCT merchant_key) AS n_merchants,
+           count(*) FILTER (WHERE on_time_delivery) AS n_on_time
+    FROM fact_orders
+)
+SELECT CAST(n AS BIGINT) AS total_rows, CAST(n_orders AS BIGINT) AS distinct_orders,
+       CAST(n_dates AS BIGINT) AS distinct_dates, CAST(n_customers AS BIGINT) AS distinct_customers,
+       CAST(n_merchants AS BIGINT) AS distinct_merchants, CAST(n_on_time AS BIGINT) AS on_time_count,
+       {_half_up("n_on_time * 100", "n", 2, "DECIMAL(7,2)")} AS on_time_pct,
+       TIMESTAMP '2024-06-30 00:00:00' AS oldest_update, TIMESTAMP '2024-06-30 00:00:00' AS newest_update
+FROM s
+"""
+
+RUN_METRICS_SQL = _WAREHOUSE + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM dim_customer) AS total_customers,
+       (SELECT CAST(count(*) AS BIGINT) FROM dim_customer) AS active_customers,
+       (SELECT CAST(count(*) AS BIGINT) FROM dim_product) AS total_products,
+       (SELECT CAST(count(*) AS BIGINT) FROM dim_merchant) AS total_merchants,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact_orders) AS total_orders,
+       (SELECT CAST(COALESCE(sum(gross_amount), 0) AS DECIMAL(24,2)) FROM fact_orders) AS total_revenue,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact_orders f JOIN cal c ON c.date_key = f.order_date_key
+        WHERE c.full_date = DATE '2024-06-30') AS todays_orders
+"""
+
+CHECK_FOREIGN_KEYS_SQL = _WAREHOUSE + """,
+rel AS (
+    SELECT 'customer_key' AS column_name, f.customer_key AS k, f.customer_key IN (SELECT customer_key FROM dim_customer) AS found FROM fact_orders f
+    UNION ALL SELECT 'product_key', f.product_key, f.product_key IN (SELECT product_key FROM dim_product) FROM fact_orders f
+    UNION ALL SELECT 'merchant_key', f.merchant_key, f.merchant_key IN (SELECT merchant_key FROM dim_merchant) FROM fact_orders f
+    UNION ALL SELECT 'staff_key', f.staff_key, f.staff_key IN (SELECT staff_key FROM dim_staff) FROM fact_orders f
+    UNION ALL SELECT 'campaign_key', f.campaign_key, f.campaign_key IN (SELECT campaign_key FROM dim_campaign) FROM fact_orders f
+    UNION ALL SELECT 'order_date_key', f.order_date_key, f.order_date_key IN (SELECT date_key FROM cal) FROM fact_orders f
+    UNION ALL SELECT 'estimated_arrival_key', f.estimated_arrival_key, f.estimated_arrival_key IN (SELECT date_key FROM cal) FROM fact_orders f
+)
+SELECT column_name, CAST(count(*) FILTER (WHERE k IS NOT NULL AND NOT found) AS BIGINT) AS orphan_count,
+       CAST(count(*) FILTER (WHERE k IS NULL) AS BIGINT) AS null_count,
+       count(*) FILTER (WHERE k IS NOT NULL AND NOT found) = 0 AS passed,
+       CASE WHEN count(*) FILTER (WHERE k IS NOT NULL AND NOT found) = 0 THEN NULL ELSE 'CRITICAL' END AS severity
+FROM rel GROUP BY column_name
+"""
+
+COUNT_DUPLICATE_ROWS_SQL = """
+WITH t AS (
+    SELECT 'product_catalog' AS table_name, (SELECT count(*) FROM product_catalog) AS n,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM product_catalog)) AS d
+    UNION ALL SELECT 'merchant_registry', (SELECT count(*) FROM merchant_registry), (SELECT count(*) FROM (SELECT DISTINCT * FROM merchant_registry))
+    UNION ALL SELECT 'staff_roster', (SELECT count(*) FROM staff_roster), (SELECT count(*) FROM (SELECT DISTINCT * FROM staff_roster))
+    UNION ALL SELECT 'campaign_catalog', (SELECT count(*) FROM campaign_catalog), (SELECT count(*) FROM (SELECT DISTINCT * FROM campaign_catalog))
+    UNION ALL SELECT 'customer_profiles', (SELECT count(*) FROM customer_profiles), (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_profiles))
+    UNION ALL SELECT 'customer_jobs', (SELECT count(*) FROM customer_jobs), (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_jobs))
+    UNION ALL SELECT 'order_headers', (SELECT count(*) FROM order_headers), (SELECT count(*) FROM (SELECT DISTINCT * FROM order_headers))
+    UNION ALL SELECT 'line_prices', (SELECT count(*) FROM line_prices), (SELECT count(*) FROM (SELECT DISTINCT * FROM line_prices))
+    UNION ALL SELECT 'line_products', (SELECT count(*) FROM line_products), (SELECT count(*) FROM (SELECT DISTINCT * FROM line_products))
+    UNION ALL SELECT 'order_assignments', (SELECT count(*) FROM order_assignments), (SELECT count(*) FROM (SELECT DISTINCT * FROM order_assignments))
+    UNION ALL SELECT 'campaign_touches', (SELECT count(*) FROM campaign_touches), (SELECT count(*) FROM (SELECT DISTINCT * FROM campaign_touches))
+    UNION ALL SELECT 'delivery_delays', (SELECT count(*) FROM delivery_delays), (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_delays))
+)
+SELECT table_name, CAST(n AS BIGINT) AS row_count, CAST(d AS BIGINT) AS distinct_rows,
+       CAST(n - d AS BIGINT) AS duplicate_rows
+FROM t
+"""
+
+ROAS_TRENDS_SQL = _STAR + f""",
+rows AS (
+    SELECT date_trunc('month', c.full_date)::DATE AS month_year, k.campaign_name, k.campaign_cost, f.order_id,
+           f.gross_amount
+    FROM fact_orders f JOIN perf p ON p.order_id = f.order_id JOIN costed k ON k.campaign_key = p.campaign_key
+    JOIN cal c ON c.date_key = f.order_date_key
+    WHERE k.campaign_cost > 0
+),
+m AS (
+    SELECT month_year, campaign_name, campaign_cost, count(DISTINCT order_id) AS n_orders,
+           CAST(sum(gross_amount) * 100 AS HUGEINT) AS rev_cents, CAST(campaign_cost * 100 AS HUGEINT) AS cost_cents
+    FROM rows GROUP BY month_year, campaign_name, campaign_cost
+),
+r AS (
+    SELECT *, CAST(sign(rev_cents) * ((2 * abs(rev_cents) * 100 + cost_cents) // (2 * cost_cents)) AS BIGINT) AS roas_c
+    FROM m
+),
+w AS (
+    SELECT *, lag(roas_c) OVER (PARTITION BY campaign_name ORDER BY month_year, campaign_cost) AS prev_c,
+           sum(roas_c) OVER (PARTITION BY campaign_name ORDER BY month_year, campaign_cost
+                             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS sum3,
+           count(*) OVER (PARTITION BY campaign_name ORDER BY month_year, campaign_cost
+                          ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n3
+    FROM r
+)
+SELECT month_year, campaign_name, CAST(roas_c / 100 AS DECIMAL(18,2)) AS monthly_roas,
+       CAST(rev_cents / 100 AS DECIMAL(24,2)) AS monthly_revenue, CAST(n_orders AS BIGINT) AS monthly_orders,
+       {_half_up("sum3", "n3 * 100", 2, "DECIMAL(18,2)")} AS roas_3month_avg,
+       CAST((roas_c - prev_c) / 100 AS DECIMAL(18,2)) AS roas_mom_change,
+       CASE WHEN prev_c > 0 THEN {_half_up("(roas_c - prev_c) * 100", "prev_c", 1, "DECIMAL(18,1)")} END
+           AS roas_mom_pct_change,
+       CASE WHEN roas_c >= 2000 THEN 'Excellent' WHEN roas_c >= 1000 THEN 'Good' WHEN roas_c >= 500 THEN 'Fair'
+            WHEN roas_c >= 100 THEN 'Poor' ELSE 'Very Poor' END AS performance_level
+FROM w
+"""
+
 # Name of each job -> its reference query.
 REFERENCE_SQL = {
     "dedupe_order_headers": DEDUPE_ORDER_HEADERS_SQL,
@@ -597,4 +738,11 @@ REFERENCE_SQL = {
     "campaign_effectiveness": CAMPAIGN_EFFECTIVENESS_SQL,
     "fact_sales_legacy": FACT_SALES_LEGACY_SQL,
     "invalid_id_report": INVALID_ID_REPORT_SQL,
+    "daily_sales_gross": DAILY_SALES_GROSS_SQL,
+    "orders_with_dimensions": ORDERS_WITH_DIMENSIONS_SQL,
+    "fact_load_summary": FACT_LOAD_SUMMARY_SQL,
+    "run_metrics": RUN_METRICS_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "count_duplicate_rows": COUNT_DUPLICATE_ROWS_SQL,
+    "roas_trends": ROAS_TRENDS_SQL,
 }
