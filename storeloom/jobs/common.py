@@ -12,6 +12,13 @@ from storeloom.settings import RunSettings
 from storeloom.sources.departments import DepartmentTables, read_departments
 
 
+# Session setting: when "true", jobs over the same folder in one session share
+# one context whose dimensions and facts are persisted after first use.
+SHARE_CONTEXT = "storeloom.jobs.shareContext"
+
+_shared: dict[tuple[int, str], "JobContext"] = {}
+
+
 @dataclass
 class JobContext:
     """Department tables of one input folder plus the run settings.
@@ -24,6 +31,10 @@ class JobContext:
     spark: SparkSession
     root: str
     settings: RunSettings
+    persist: bool = False
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist() if self.persist else df
 
     @cached_property
     def tables(self) -> DepartmentTables:
@@ -31,23 +42,26 @@ class JobContext:
 
     @cached_property
     def star(self) -> facts.Star:
-        return facts.build_star(self.spark, self.tables, self.settings)
+        s = facts.build_star(self.spark, self.tables, self.settings)
+        return facts.Star(*(self._keep(d) for d in (s.calendar, s.customer, s.product, s.merchant, s.staff,
+                                                     s.campaign)))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(self.tables, self.star, self.settings.now)
+        return self._keep(facts.fact_orders(self.tables, self.star, self.settings.now))
 
     @cached_property
     def costed_campaigns(self) -> DataFrame:
-        return roas.assign_campaign_costs(self.star.campaign, self.settings.now)
+        return self._keep(roas.assign_campaign_costs(self.star.campaign, self.settings.now))
 
     @cached_property
     def campaign_performance(self) -> DataFrame:
-        return facts.fact_campaign_performance(self.tables["campaign_touches"], self.star, self.settings.now)
+        return self._keep(facts.fact_campaign_performance(self.tables["campaign_touches"], self.star,
+                                                          self.settings.now))
 
     @cached_property
     def campaign_cost(self) -> DataFrame:
-        return facts.fact_campaign_cost(self.costed_campaigns, self.settings.as_of, self.settings.now)
+        return self._keep(facts.fact_campaign_cost(self.costed_campaigns, self.settings.as_of, self.settings.now))
 
     def warehouse_tables(self) -> dict[str, DataFrame]:
         s = self.star
@@ -59,4 +73,16 @@ class JobContext:
 
 
 def context(spark: SparkSession, root: str, settings: RunSettings | None = None) -> JobContext:
+    """The context of a job over ``root``.
+
+    With ``storeloom.jobs.shareContext`` set to ``true`` (and default
+    settings), jobs of one session over the same folder share a context and
+    its persisted pieces; tables changed on disk in between are then not
+    seen, so this is meant for sessions that read fixed inputs.
+    """
+    if settings is None and spark.conf.get(SHARE_CONTEXT, "false") == "true":
+        key = (id(spark), root)
+        if key not in _shared:
+            _shared[key] = JobContext(spark, root, RunSettings(), persist=True)
+        return _shared[key]
     return JobContext(spark, root, settings or RunSettings())

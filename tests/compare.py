@@ -41,7 +41,8 @@ def spark_rows(df) -> list[tuple]:
 def assert_same_rows(df, root: str, sql: str) -> None:
     got = spark_rows(df)
     want = duckdb_rows(root, sql, df.columns)
-    assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing} extra {extra}")
