@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeloom.jobs.common import context
+from storeloom.operators.materialize import materialize
 from storeloom.plans import marts, orders, quality, roas, validation
 from storeloom.sinks.tables import Warehouse
 
@@ -247,17 +248,15 @@ def roas_coverage(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of ROAS coverage and mart sizes.
 
     The order fact and campaign facts feed five marts here; they are
-    checkpointed once so each is computed a single time.
+    written once so each is computed a single time.
     """
     c = context(spark, root)
-    from storeloom.settings import checkpoint_dir
-    checkpoint_dir(spark)
-    fact = c.fact_orders.checkpoint()
+    fact = materialize(c.fact_orders, "fact_orders")
     perf = c.campaign_performance
-    camps = c.costed_campaigns.checkpoint()
+    camps = materialize(c.costed_campaigns, "campaigns")
     eff = roas.campaign_effectiveness(perf, camps, fact, c.campaign_cost)
     cr = roas.campaign_roas(eff, camps)
-    monthly = roas.monthly_roas(fact, perf, camps, c.star.calendar).checkpoint()
+    monthly = materialize(roas.monthly_roas(fact, perf, camps, c.star.calendar), "monthly_roas")
     return roas.roas_coverage(camps, cr, monthly, roas.roas_trends(monthly), roas.campaign_roas_stats(monthly))
 
 

@@ -67,8 +67,8 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
     The row becomes one uncorrelated scalar subquery, evaluated once and
     inlined as a constant: no join and no broadcast of ``df``'s rows. When
-    the one-row frame is an aggregate of ``df`` itself, checkpoint ``df``
-    first (see :func:`with_totals`) so the subquery reads the stored rows.
+    the one-row frame is an aggregate of ``df`` itself, store ``df`` first
+    (see :func:`with_totals`) so the subquery reads the stored rows.
     """
     packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
     return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
@@ -78,13 +78,12 @@ def with_totals(grouped: DataFrame, *totals) -> DataFrame:
     """Attach whole-table aggregates of ``grouped`` (shares of a total).
 
     ``grouped`` is the result of an aggregation, one row per group; it is
-    checkpointed so the rows and the one-row total come from the same stored
+    written once so the rows and the one-row total come from the same stored
     result instead of two evaluations of the aggregation.
     """
-    from storeloom.settings import checkpoint_dir
+    from storeloom.operators.materialize import materialize
 
-    checkpoint_dir(grouped.sparkSession)
-    stored = grouped.checkpoint()
+    stored = materialize(grouped, "groups")
     return with_scalars(stored, stored.agg(*totals))
 
 

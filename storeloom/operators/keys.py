@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeloom.settings import checkpoint_dir
+from storeloom.operators.materialize import materialize
 
 # Integer keys are bucketed by their high bits: 2^15 buckets of 2^16 keys
 # cover every non-negative 32-bit number.
@@ -50,18 +50,17 @@ def rank_rows(df: DataFrame, order: Sequence[str], out: str, offset: int = 0) ->
     """Number rows ``offset+1 ..`` by ascending ``order`` (any orderable types).
 
     Rows are range-partitioned and sorted, tagged with their partition and
-    position, and checkpointed to the session's reliable checkpoint folder so
-    that the partition counts and the positions come from one materialized
-    layout. ``order`` must be unique.
+    position, and written once to the session's checkpoint folder so that
+    the partition counts and the positions come from one stored layout.
+    ``order`` must be unique.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
+    laid_out = materialize(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_row_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row_tag", F.monotonically_increasing_id()),
+        "ranked",
     )
     tagged = laid_out.withColumn("_part", F.shiftright("_row_tag", 33)).withColumn(
         "_pos", F.col("_row_tag").bitwiseAND(F.lit((1 << 33) - 1))
