@@ -712,6 +712,88 @@ SELECT month_year, campaign_name, CAST(roas_c / 100 AS DECIMAL(18,2)) AS monthly
 FROM w
 """
 
+
+# The effectiveness query split into its CTEs and its final SELECT, so other
+# queries can use it as a CTE named ``eff``.
+_EFF_CTES, _EFF_SELECT = CAMPAIGN_EFFECTIVENESS_SQL.replace(_STAR, "", 1).split(
+    "\nSELECT campaign_name, campaign_description", 1)
+_EFF = _EFF_CTES + ",\neff AS (SELECT campaign_name, campaign_description" + _EFF_SELECT + ")"
+
+CAMPAIGN_ROAS_SQL = _STAR + _EFF + """
+SELECT e.campaign_name, e.total_orders, e.campaigns_availed, e.avail_rate, e.total_revenue,
+       CAST(COALESCE(m.campaign_cost, 0) AS DECIMAL(12,2)) AS campaign_cost,
+       CASE WHEN COALESCE(m.campaign_cost, 0) > 0 THEN CAST(CAST(sign(CAST(e.total_revenue * 100 AS HUGEINT))
+            * ((2 * abs(CAST(e.total_revenue * 100 AS HUGEINT)) * 100 + CAST(m.campaign_cost * 100 AS HUGEINT))
+               // (2 * CAST(m.campaign_cost * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END AS roas,
+       CAST(CASE WHEN COALESCE(m.campaign_cost, 0) > 0 THEN e.total_revenue - m.campaign_cost ELSE 0 END
+            AS DECIMAL(24,2)) AS campaign_profit,
+       CASE WHEN COALESCE(m.campaign_cost, 0) <= 0 THEN 'No Cost Data'
+            WHEN e.total_revenue >= 3 * m.campaign_cost THEN 'Excellent (3x+)'
+            WHEN e.total_revenue >= 2 * m.campaign_cost THEN 'Good (2-3x)'
+            WHEN e.total_revenue >= m.campaign_cost THEN 'Break-even (1-2x)'
+            ELSE 'Poor (<1x)' END AS performance_rating
+FROM eff e LEFT JOIN costed m ON m.campaign_name = e.campaign_name
+"""
+
+CAMPAIGN_PROFITABILITY_SQL = _STAR + _EFF + """
+SELECT campaign_name, total_revenue, campaign_cost, roas_basic AS roas, campaign_profit, profit_margin_pct,
+       CASE WHEN roas_basic IS NULL THEN 'No Data' WHEN roas_basic >= 3 THEN 'Excellent (3x+)'
+            WHEN roas_basic >= 2 THEN 'Good (2-3x)' WHEN roas_basic >= 1 THEN 'Break-even (1-2x)'
+            ELSE 'Poor (<1x)' END AS performance_rating,
+       CASE WHEN profit_margin_pct IS NULL THEN 'No Data' WHEN profit_margin_pct >= 200 THEN 'Highly Profitable'
+            WHEN profit_margin_pct >= 100 THEN 'Profitable' WHEN profit_margin_pct >= 0 THEN 'Marginal'
+            ELSE 'Loss' END AS profitability_status
+FROM eff WHERE campaign_cost > 0
+"""
+
+DIMENSION_LOAD_SUMMARY_SQL = "WITH" + _CALENDAR + "," + _DIMENSIONS + """
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS current_rows,
+       CAST(NULL AS DATE) AS first_date, CAST(NULL AS DATE) AS last_date FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*), count(*), NULL, NULL FROM dim_product
+UNION ALL SELECT 'dim_merchant', count(*), count(*), NULL, NULL FROM dim_merchant
+UNION ALL SELECT 'dim_staff', count(*), count(*), NULL, NULL FROM dim_staff
+UNION ALL SELECT 'dim_campaign', count(*), count(*), NULL, NULL FROM dim_campaign
+UNION ALL SELECT 'dim_date', count(*), count(*), min(full_date), max(full_date) FROM cal
+"""
+
+CHECK_DUPLICATE_KEYS_SQL = "WITH" + _CALENDAR + "," + _DIMENSIONS + """,
+keys AS (
+    SELECT 'dim_customer' AS table_name, 'customer_id' AS column_name, CAST(customer_id AS VARCHAR) AS k FROM dim_customer
+    UNION ALL SELECT 'dim_product', 'product_id', CAST(product_id AS VARCHAR) FROM dim_product
+    UNION ALL SELECT 'dim_merchant', 'merchant_id', CAST(merchant_id AS VARCHAR) FROM dim_merchant
+    UNION ALL SELECT 'dim_staff', 'staff_id', CAST(staff_id AS VARCHAR) FROM dim_staff
+    UNION ALL SELECT 'dim_campaign', 'campaign_id', CAST(campaign_id AS VARCHAR) FROM dim_campaign
+    UNION ALL SELECT 'dim_date', 'date_key', CAST(date_key AS VARCHAR) FROM cal
+    UNION ALL SELECT 'order_headers', 'order_id', order_id FROM order_headers
+    UNION ALL SELECT 'customer_profiles', 'user_id', user_id FROM customer_profiles
+    UNION ALL SELECT 'customer_jobs', 'user_id', user_id FROM customer_jobs
+    UNION ALL SELECT 'product_catalog', 'product_id', product_id FROM product_catalog
+    UNION ALL SELECT 'merchant_registry', 'merchant_id', merchant_id FROM merchant_registry
+    UNION ALL SELECT 'staff_roster', 'staff_id', staff_id FROM staff_roster
+    UNION ALL SELECT 'campaign_catalog', 'campaign_id', campaign_id FROM campaign_catalog
+    UNION ALL SELECT 'order_assignments', 'order_id', order_id FROM order_assignments
+    UNION ALL SELECT 'campaign_touches', 'order_id', order_id FROM campaign_touches
+    UNION ALL SELECT 'delivery_delays', 'order_id', order_id FROM delivery_delays
+),
+per_key AS (SELECT table_name, column_name, k, count(*) AS n FROM keys WHERE k IS NOT NULL
+            GROUP BY table_name, column_name, k),
+tables AS (SELECT DISTINCT table_name, column_name FROM keys)
+SELECT t.table_name, t.column_name,
+       CAST(count(p.k) FILTER (WHERE p.n > 1) AS BIGINT) AS repeated_keys,
+       CAST(COALESCE(sum(p.n - 1) FILTER (WHERE p.n > 1), 0) AS BIGINT) AS surplus_rows,
+       count(p.k) FILTER (WHERE p.n > 1) = 0 AS passed,
+       CASE WHEN count(p.k) FILTER (WHERE p.n > 1) = 0 THEN NULL ELSE 'HIGH' END AS severity
+FROM tables t LEFT JOIN per_key p ON p.table_name = t.table_name AND p.column_name = t.column_name
+GROUP BY t.table_name, t.column_name
+"""
+
+PREVIEW_LATEST_ORDERS_SQL = _WAREHOUSE + """
+SELECT f.order_id, c.full_date AS order_date, f.customer_key, f.gross_amount AS net_amount, f.delivery_status
+FROM fact_orders f LEFT JOIN cal c ON c.date_key = f.order_date_key
+ORDER BY c.full_date DESC NULLS LAST, f.order_id DESC
+LIMIT 20
+"""
+
 # Name of each job -> its reference query.
 REFERENCE_SQL = {
     "dedupe_order_headers": DEDUPE_ORDER_HEADERS_SQL,
@@ -745,4 +827,9 @@ REFERENCE_SQL = {
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
     "count_duplicate_rows": COUNT_DUPLICATE_ROWS_SQL,
     "roas_trends": ROAS_TRENDS_SQL,
+    "campaign_roas": CAMPAIGN_ROAS_SQL,
+    "campaign_profitability": CAMPAIGN_PROFITABILITY_SQL,
+    "dimension_load_summary": DIMENSION_LOAD_SUMMARY_SQL,
+    "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
+    "preview_latest_orders": PREVIEW_LATEST_ORDERS_SQL,
 }
