@@ -794,6 +794,80 @@ ORDER BY c.full_date DESC NULLS LAST, f.order_id DESC
 LIMIT 20
 """
 
+
+_MONTHLY_CTES, _MONTHLY_SELECT = MONTHLY_ROAS_SQL.split("\nSELECT month_year, campaign_name, campaign_cost,", 1)
+
+MONTHLY_ROAS_BASIC_SQL = _MONTHLY_CTES + """,
+full_monthly AS (SELECT month_year, campaign_name, campaign_cost,""" + _MONTHLY_SELECT + """)
+SELECT month_year, campaign_name, campaign_cost, monthly_orders, monthly_revenue, avg_monthly_cost, monthly_roas
+FROM full_monthly
+"""
+
+_TABLE_COUNTS = _WAREHOUSE + """,
+counts AS (
+    SELECT 'dim_date' AS table_name, (SELECT count(*) FROM cal) AS row_count
+    UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+    UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+    UNION ALL SELECT 'dim_merchant', (SELECT count(*) FROM dim_merchant)
+    UNION ALL SELECT 'dim_staff', (SELECT count(*) FROM dim_staff)
+    UNION ALL SELECT 'dim_campaign', (SELECT count(*) FROM dim_campaign)
+    UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders)
+)
+"""
+
+CHECK_ROW_COUNTS_SQL = _TABLE_COUNTS + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, row_count >= 1 AS passed,
+       CASE WHEN row_count >= 1 THEN NULL ELSE 'CRITICAL' END AS severity
+FROM counts
+"""
+
+VALIDATE_STAR_SQL = _TABLE_COUNTS + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CASE WHEN row_count = 0 THEN 'WARNING' ELSE 'OK' END AS status
+FROM counts WHERE table_name IN ('dim_customer', 'dim_product', 'dim_date', 'fact_orders')
+"""
+
+TABLE_ROW_COUNTS_SQL = _TABLE_COUNTS + """
+SELECT 'warehouse' AS layer, table_name, CAST(row_count AS BIGINT) AS row_count FROM counts
+UNION ALL SELECT 'staging', 'product_catalog', (SELECT count(*) FROM product_catalog)
+UNION ALL SELECT 'staging', 'merchant_registry', (SELECT count(*) FROM merchant_registry)
+UNION ALL SELECT 'staging', 'staff_roster', (SELECT count(*) FROM staff_roster)
+UNION ALL SELECT 'staging', 'campaign_catalog', (SELECT count(*) FROM campaign_catalog)
+UNION ALL SELECT 'staging', 'customer_profiles', (SELECT count(*) FROM customer_profiles)
+UNION ALL SELECT 'staging', 'customer_jobs', (SELECT count(*) FROM customer_jobs)
+UNION ALL SELECT 'staging', 'order_headers', (SELECT count(*) FROM order_headers)
+UNION ALL SELECT 'staging', 'line_prices', (SELECT count(*) FROM line_prices)
+UNION ALL SELECT 'staging', 'line_products', (SELECT count(*) FROM line_products)
+UNION ALL SELECT 'staging', 'order_assignments', (SELECT count(*) FROM order_assignments)
+UNION ALL SELECT 'staging', 'campaign_touches', (SELECT count(*) FROM campaign_touches)
+UNION ALL SELECT 'staging', 'delivery_delays', (SELECT count(*) FROM delivery_delays)
+"""
+
+CHECK_NULLS_SQL = "WITH" + _CALENDAR + "," + _DIMENSIONS + """,
+n AS (
+    SELECT 'dim_customer' AS table_name, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS c FROM dim_customer
+    UNION ALL SELECT 'dim_customer', 'name', count(*) FILTER (WHERE name IS NULL) FROM dim_customer
+    UNION ALL SELECT 'dim_product', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM dim_product
+    UNION ALL SELECT 'dim_product', 'product_name', count(*) FILTER (WHERE product_name IS NULL) FROM dim_product
+    UNION ALL SELECT 'dim_merchant', 'merchant_id', count(*) FILTER (WHERE merchant_id IS NULL) FROM dim_merchant
+    UNION ALL SELECT 'dim_staff', 'staff_id', count(*) FILTER (WHERE staff_id IS NULL) FROM dim_staff
+    UNION ALL SELECT 'dim_campaign', 'campaign_id', count(*) FILTER (WHERE campaign_id IS NULL) FROM dim_campaign
+    UNION ALL SELECT 'dim_campaign', 'campaign_name', count(*) FILTER (WHERE campaign_name IS NULL) FROM dim_campaign
+    UNION ALL SELECT 'dim_date', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM cal
+    UNION ALL SELECT 'dim_date', 'full_date', count(*) FILTER (WHERE full_date IS NULL) FROM cal
+)
+SELECT table_name, column_name, CAST(c AS BIGINT) AS null_count, c = 0 AS passed,
+       CASE WHEN c = 0 THEN NULL WHEN column_name LIKE '%\\_key' ESCAPE '\\' THEN 'CRITICAL' ELSE 'HIGH' END AS severity
+FROM n
+"""
+
+STAGING_GATE_SQL = """
+SELECT 'products' AS check_name, CAST(count(*) AS BIGINT) AS row_count,
+       CASE WHEN count(*) = 0 THEN 'ERROR' ELSE 'OK' END AS severity, count(*) > 0 AS passed FROM product_catalog
+UNION ALL SELECT 'customer_profiles', count(*), CASE WHEN count(*) = 0 THEN 'WARNING' ELSE 'OK' END, TRUE
+FROM customer_profiles
+UNION ALL SELECT 'orders', count(*), CASE WHEN count(*) = 0 THEN 'WARNING' ELSE 'OK' END, TRUE FROM order_headers
+"""
+
 # Name of each job -> its reference query.
 REFERENCE_SQL = {
     "dedupe_order_headers": DEDUPE_ORDER_HEADERS_SQL,
@@ -832,4 +906,10 @@ REFERENCE_SQL = {
     "dimension_load_summary": DIMENSION_LOAD_SUMMARY_SQL,
     "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
     "preview_latest_orders": PREVIEW_LATEST_ORDERS_SQL,
+    "monthly_roas_basic": MONTHLY_ROAS_BASIC_SQL,
+    "check_row_counts": CHECK_ROW_COUNTS_SQL,
+    "validate_star": VALIDATE_STAR_SQL,
+    "table_row_counts": TABLE_ROW_COUNTS_SQL,
+    "check_nulls": CHECK_NULLS_SQL,
+    "staging_gate": STAGING_GATE_SQL,
 }
