@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.llm import bpe, pii, quality_ranking, toxicity
+from storeloom.llm import bpe, pii, quality_ranking, simhash, toxicity
 from storeloom.llm.texts import in_training_part, sha256_hex
 
 
@@ -67,3 +67,9 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
         sha256_hex(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         sha256_hex(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    return simhash.near_duplicates(_table(spark, root, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
