@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.llm import bpe, pii, quality_ranking, simhash, toxicity
+from storeloom.llm import bpe, pii, quality_ranking, repeats, simhash, toxicity
 from storeloom.llm.texts import in_training_part, sha256_hex
 
 
@@ -73,3 +73,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     return simhash.near_duplicates(_table(spark, root, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a passage found elsewhere too, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", sha256_hex(F.col("kept")).alias("kept_sha256"))
