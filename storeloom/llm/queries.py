@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.llm import bpe, pii, quality_ranking, repeats, simhash, toxicity
+from storeloom.llm import bpe, contamination, pii, quality_ranking, repeats, simhash, toxicity
+from storeloom.llm import quality_rules as rules
 from storeloom.llm.texts import in_training_part, sha256_hex
 
 
@@ -79,3 +80,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that stand in a passage found elsewhere too, and a digest of the rest."""
     return repeats.remove_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", sha256_hex(F.col("kept")).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements of every document, and what the base and the standard policy say of it."""
+    entries = rules.ledger(_table(spark, root, "documents"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return entries.select(
+        "doc_id", *(F.col(f"measured.{n}").alias(n) for n in names), rules.rejected(rules.BASE).alias("base_failed"),
+        (~rules.rejected(rules.STANDARD)).alias("kept"), "failures")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a benchmark item, and which items they are from."""
+    found = contamination.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        sha256_hex(F.array_join("items", ",")).alias("items_sha256"), contamination.is_contaminated().alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"))
