@@ -168,3 +168,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
 def is_contaminated() -> Column:
     """A text is contaminated when benchmark windows cover at least a twentieth of its words."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Return the rows of ``docs`` that are not contaminated, with all their columns."""
+    gone = contamination(docs, benchmark).where(is_contaminated()).select("text_key").distinct()
+    named = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
+    return named.join(gone, "text_key", "left_anti").select("row.*")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.llm import bpe, contamination, pii, quality_ranking, repeats, simhash, toxicity
+from storeloom.llm import line_dedup as alike_lines
 from storeloom.llm import quality_rules as rules
 from storeloom.llm.texts import in_training_part, sha256_hex
 
@@ -98,3 +99,14 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         sha256_hex(F.array_join("items", ",")).alias("items_sha256"), contamination.is_contaminated().alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, and which of them repeat a line that stays elsewhere."""
+    docs = _table(spark, root, "documents")
+    lines = alike_lines.repeated_lines(docs).groupBy("doc_id").agg(
+        F.count("*").alias("n_lines"), F.count_if("repeated").alias("n_repeated"),
+        F.array_sort(F.collect_set(F.when(F.col("repeated"), F.col("line_no")))).alias("repeated_lines"))
+    return docs.select("doc_id").join(lines, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
+        F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeloom.llm.components import connected_components
+from storeloom.llm.groups import in_parts
 from storeloom.llm.texts import map_values
 from storeloom.operators.materialize import materialize
 
@@ -154,15 +155,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, group_
     ``nodes`` has ``node, fingerprint``, each fingerprint once.
     """
     keyed = _keyed(nodes, max_distance)
-    large = keyed.groupBy("key").count().where(F.col("count") > group_rows)
-    parts = F.coalesce(F.ceil(F.col("count") / group_rows).cast("int"), F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("parts")).cast("int")
-    dealt = (
-        keyed.join(large, "key", "left").withColumn("parts", parts)
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("key", (F.least("own", "other").cast("long") * 2**31 + F.greatest("own", "other")).alias("part"),
-                "node", "fingerprint")
-    )
+    dealt = in_parts(keyed, "fingerprint", group_rows).select("key", "part", "node", "fingerprint")
     ordered = dealt.repartition("key", "part").sortWithinPartitions("key", "part", "node")
     return ordered.mapInArrow(lambda batches: _link_groups(batches, max_distance), "a long, b long")
 
@@ -183,3 +176,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     classes = nodes.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marked.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Return one row of each group of near duplicates, the one with the smallest ``doc_id``, with all columns.
+
+    Of rows that repeat that id, one stays. Rows without a ``doc_id`` stay
+    only if nothing is near them that has one.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    alone = groups.where("component_id is null").select("doc_id", "fingerprint").distinct()
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    nameless = docs.where("doc_id is null")
+    if alone.isEmpty():
+        return named
+    marked = fingerprints(nameless.select(F.struct("*").alias("row"), "text"), keep=("row",), shingle_words=shingle_words)
+    return named.unionByName(marked.join(alone.select("fingerprint"), "fingerprint", "left_semi")
+                             .dropDuplicates(["fingerprint"]).select("row.*"))
