@@ -34,12 +34,14 @@ SHINGLE = 6
 BANDS, ROWS = 10, 5
 BINS = BANDS * ROWS
 SIMILARITY = 0.8
-# Characters whose signatures are computed together, and lines compared in one task at most.
-CHARS_AT_ONCE = 1 << 20
+# Characters among which equal lines are signed once, characters signed together, lines compared in one part.
+CHARS_AT_ONCE = 1 << 21
+CHARS_IN_CACHE = 1 << 15
 GROUP_ROWS = 5_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_2 = np.uint64(0x9E3779B97F4A7C15**2 % 2**64)
+_EMPTY = np.iinfo(np.int64).max
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -53,42 +55,54 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def shingle_hashes(text: str) -> np.ndarray:
+    """Hash of the shingle that starts at each character; ``text`` is no shorter than a shingle."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    twos = chars[:-1] * _BASE + chars[1:]
+    fours = twos[:-2] * _BASE_2 + twos[2:]
+    return _mixed(fours[:-2] * _BASE_2 + twos[4:])
+
+
 def band_keys(lines: list[str]) -> np.ndarray:
     """One row of band keys for each line; a line shorter than a shingle is padded."""
     padded = [line.ljust(SHINGLE, "\0") for line in lines]
-    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    twos = chars[:-1] * _BASE + chars[1:]
-    fours = twos[:-2] * _BASE_2 + twos[2:]
-    hashes = _mixed(fours[:-2] * _BASE_2 + twos[4:])
+    hashes = shingle_hashes("".join(padded))
     # Shingles that run over the end of a line are left out.
     ends = np.cumsum(lengths)
-    inside = np.ones(len(chars), bool)
+    inside = np.ones(ends[-1], bool)
     for k in range(1, SHINGLE):
         inside[ends - k] = False
     inside = inside[:len(hashes)]
     owner = np.repeat(np.arange(len(lines), dtype=np.uint64), lengths)[:len(hashes)]
     bin_of = ((hashes >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
-    slot = (owner * np.uint64(BINS) + bin_of)[inside]
-    packed = np.sort((slot << np.uint64(32)) | (hashes[inside] & np.uint64(0xFFFFFFFF)))
-    slots = packed >> np.uint64(32)
-    first = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]])
-    bins = np.full(len(lines) * BINS, -1, np.int64)
-    bins[slots[first].astype(np.int64)] = (packed[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    slot = (owner * np.uint64(BINS) + bin_of)[inside].astype(np.int64)
+    bins = np.full(len(lines) * BINS, _EMPTY, np.int64)
+    np.minimum.at(bins, slot, (hashes[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+    bins[bins == _EMPTY] = -1
+    # An empty bin borrows from the next filled one and notes how far that is.
     bins = bins.reshape(-1, BINS)
-    filled = bins.copy()
-    for step in range(1, BINS):
-        empty = filled < 0
-        if not empty.any():
-            break
-        lent = np.roll(bins, -step, axis=1)
-        filled = np.where(empty & (lent >= 0), lent + (step << 33), filled)
+    twice = np.where(np.tile(bins, 2) < 0, 2 * BINS, np.arange(2 * BINS))
+    lender = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :BINS]
+    filled = np.take_along_axis(bins, lender % BINS, 1) + ((lender - np.arange(BINS)) << 33)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for row in range(ROWS):
         keys = _mixed(keys * _BASE + filled[:, row::ROWS].astype(np.uint64))
     return keys.view(np.int64)
 
 
+def _batches(lines: list[str]) -> Iterator[list[str]]:
+    """Cut a list so that the arrays for each part fit the processor's cache."""
+    start = chars = 0
+    for i, line in enumerate(lines):
+        chars += len(line)
+        if chars >= CHARS_IN_CACHE:
+            yield lines[start:i + 1]
+            start, chars = i + 1, 0
+    if start < len(lines):
+        yield lines[start:]
+
+
 _LINES = "line long, text_key long, doc_id long, line_no int, bands array<long>"
 
 
@@ -99,7 +113,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chars = 0
 
     def signed() -> pa.RecordBatch:
-        keys = band_keys(list(fresh.values()))
+        keys = np.concatenate([band_keys(part) for part in _batches(list(fresh.values()))])
         counts = np.fromiter((BANDS * p[4] for p in places), np.int32, len(places))
         bands = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(keys.ravel()))
         columns = list(zip(*places))
@@ -124,12 +138,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield signed()
 
 
-def _shingles(line: str) -> set[str]:
-    return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+def shingle_set(line: str) -> np.ndarray:
+    """Sorted distinct shingles of a line, by their 64-bit hashes."""
+    found = np.sort(shingle_hashes(line.ljust(SHINGLE, "\0")))
+    return found[np.r_[True, found[1:] != found[:-1]]]
 
 
-def alike(a: set[str], b: set[str], similarity: float) -> bool:
-    common = len(a & b)
+def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether the Jaccard similarity of two shingle sets is high enough."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate((a, b)))
+    common = np.count_nonzero(both[1:] == both[:-1])
     return common >= similarity * (len(a) + len(b) - common)
 
 
@@ -143,7 +163,7 @@ def _link(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     for _, group in groupby(rows, key=lambda r: r[:2]):
-        unseen = [(line, _shingles(text)) for _, _, line, text in group]
+        unseen = [(line, shingle_set(text)) for _, _, line, text in group]
         while len(unseen) > 1:
             todo = [unseen.pop()]
             while todo and unseen:
