@@ -2,11 +2,11 @@
 
 A test item is searched for as windows of consecutive words. The index holds
 postings, a term with a text and a position, for the rarest terms of every
-window; how rare a term is comes from a count over all texts. A window's
-lists are shifted by the terms' places in the window and intersected: a start
-on which all lists agree is a candidate, and the words stored around its
-rarest term settle whether the whole phrase stands there. Starts that nearly
-agree are proximity matches.
+window; how rare a term is comes from a count over all texts. A window's two
+lists are shifted by the terms' places in the window and intersected, and the
+words stored around the rarest term settle whether the whole phrase stands
+there. Windows whose two terms stand nearly at their distance are proximity
+matches.
 
 The tables of windows and terms are as small as the benchmark, so Spark sends
 them to every task while they are below its broadcast threshold, and shuffles
@@ -19,13 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from storeloom.operators.materialize import materialize
 
 WINDOW_WORDS = 13
-# Lists intersected for each window.
-LISTS = 3
 SLOP = 3
 
 # Everything in ASCII that is neither a letter nor a digit separates words.
@@ -43,10 +40,6 @@ def _plain(word: Column) -> Column:
     return F.translate(word, _UPPER, _LOWER)
 
 
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), place)
-
-
 def count_words(text: Column) -> Column:
     pieces = _pieces(text)
     return F.aggregate(F.array(pieces), F.lit(0).cast("long"), lambda _, p: (
@@ -71,10 +64,9 @@ def test_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Windows, the terms by which each is looked up, and their postings."""
+    """Windows, each with its two rarest terms and their places, and the postings of those terms."""
 
     windows: DataFrame
-    lookups: DataFrame
     postings: DataFrame
 
 
@@ -87,54 +79,58 @@ def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
     vocabulary = terms.select("term").distinct()
     tokens = docs.select(F.explode(_pieces(F.col("text"))).alias("word")).select(F.lower("word").alias("term"))
     uses = tokens.join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("uses"))
-    rarest = Window.partitionBy("window_id").orderBy(F.coalesce("uses", F.lit(0)), "term", "place")
-    lookups = materialize(
-        terms.join(uses, "term", "left").withColumn("rank", F.row_number().over(rarest) - 1).where(F.col("rank") < LISTS)
-        .select("window_id", "place", "term", "rank"), "test-lookups")
-    wanted = lookups.groupBy("term").agg(F.min("rank").alias("rank"))
-    around = F.when(F.col("rank") == 0, F.slice("pieces", F.greatest(F.lit(1), F.col("position") + 2 - width), F.least(
+    # A window of one word is looked up by that word twice.
+    by_use = F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "term", "place")))
+    rarest = terms.join(uses, "term", "left").groupBy("window_id").agg(by_use.alias("t")).select(
+        "window_id", F.col("t")[0].alias("rare"), F.coalesce(F.get("t", F.lit(1)), F.col("t")[0]).alias("other"))
+    windows = materialize(windows.join(rarest, "window_id"), "test-lookups")
+    wanted = (
+        windows.select(F.col("rare.term").alias("term"), F.lit(True).alias("rare"))
+        .unionAll(windows.select("other.term", F.lit(False))).groupBy("term").agg(F.max("rare").alias("rare"))
+    )
+    around = F.when(F.col("rare"), F.slice("pieces", F.greatest(F.lit(1), F.col("position") + 2 - width), F.least(
         F.lit(2 * width - 1), F.col("position") + width)))
     postings = materialize(
         docs.select("text_key", _pieces(F.col("text")).alias("pieces"))
         .select("text_key", "pieces", F.posexplode("pieces").alias("position", "word"))
         .withColumn("term", F.lower("word")).join(wanted, "term")
         .select("term", "text_key", "position", around.alias("around")), "postings")
-    return PhraseIndex(windows, lookups, postings)
+    return PhraseIndex(windows, postings)
 
 
-def _starts(index: PhraseIndex) -> DataFrame:
-    """Where each window would start by each of its lists."""
-    return index.lookups.join(index.postings, "term").select(
-        "window_id", "text_key", "rank", (F.col("position") - F.col("place")).alias("start"), "place",
-        F.when(F.col("rank") == 0, F.col("around")).alias("around"), "position")
+def _candidates(index: PhraseIndex, width: int) -> DataFrame:
+    """Where each window would start by its rarest term; ``shift`` is that start's index in ``around``."""
+    shift = F.col("place") - F.greatest(F.lit(0), F.col("place") + 1 - width) - F.col("rare.place")
+    return (
+        index.postings.where("around is not null").withColumnRenamed("position", "place")
+        .join(index.windows, F.col("term") == F.col("rare.term"))
+        .select("text_key", (F.col("place") - F.col("rare.place")).alias("start"), shift.alias("shift"), "around", "words",
+                "items", "other")
+    )
 
 
 def exact_matches(index: PhraseIndex, width: int = WINDOW_WORDS) -> DataFrame:
-    """Places where a whole window stands: ``text_key, start, end, items``."""
-    bits = F.bit_or(_bit(F.col("rank")))
-    agreed = _starts(index).groupBy("window_id", "text_key", "start").agg(
-        bits.alias("lists"), F.max(F.struct(F.col("around").isNotNull().alias("known"), "around", "place", "position")).alias("rare"))
-    begin = F.col("rare.position") - F.greatest(F.lit(0), F.col("rare.position") + 1 - width)  # of the rare term in around
-    phrase = F.transform(F.slice("rare.around", F.greatest(F.lit(1), begin - F.col("rare.place") + 1), F.size("words")), _plain)
+    """Places where a whole window stands: ``text_key, start, end, items``.
+
+    The lists of the two rarest terms are intersected after shifting both to
+    the window's start.
+    """
+    second = index.postings.select(F.col("term").alias("t"), F.col("text_key").alias("k"), F.col("position").alias("p"))
+    phrase = F.transform(F.slice("around", F.greatest(F.lit(1), F.col("shift") + 1), F.size("words")), _plain)
     return (
-        agreed.join(index.windows, "window_id")
-        .where((F.col("start") >= 0) & (F.col("lists") == _bit(F.least(F.size("words"), F.lit(LISTS))) - 1))
-        .where(phrase == F.col("words"))
+        _candidates(index, width).where((F.col("shift") >= 0) & (phrase == F.col("words")))
+        .join(second, (F.col("other.term") == F.col("t")) & (F.col("text_key") == F.col("k"))
+              & (F.col("start") + F.col("other.place") == F.col("p")), "left_semi")
         .select("text_key", "start", (F.col("start") + F.size("words")).alias("end"), "items")
     )
 
 
-def near_matches(index: PhraseIndex, slop: int = SLOP) -> DataFrame:
-    """Texts in which a window's rarest terms stand within ``slop`` words of their places: ``text_key, items``."""
-    starts = _starts(index)
-    first = starts.where("rank = 0").select("window_id", "text_key", F.col("start").alias("at"))
-    close = starts.join(first, ["window_id", "text_key"]).where(F.abs(F.col("start") - F.col("at")) <= slop)
-    found = close.groupBy("window_id", "text_key", "at").agg(F.bit_or(_bit(F.col("rank"))).alias("lists"))
-    return (
-        found.join(index.windows, "window_id")
-        .where(F.col("lists") == _bit(F.least(F.size("words"), F.lit(LISTS))) - 1)
-        .select("text_key", "items")
-    )
+def near_matches(index: PhraseIndex, width: int = WINDOW_WORDS, slop: int = SLOP) -> DataFrame:
+    """Texts in which a window's two rarest terms stand within ``slop`` words of their distance: ``text_key, items``."""
+    expected = F.col("shift") + F.col("other.place") + 1
+    first = F.greatest(F.lit(1), expected - slop)
+    nearby = F.slice("around", first, F.greatest(F.lit(0), expected + slop + 1 - first))
+    return _candidates(index, width).where(F.exists(nearby, lambda w: F.lower(w) == F.col("other.term"))).select("text_key", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -155,7 +151,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
                                  F.greatest(s.end, done.end).alias("end")), lambda done: done.n)
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
     hits = exact_matches(index, width).groupBy("text_key").agg(covered.cast("long").alias("n_hit"), items.alias("items"))
-    close = near_matches(index).groupBy("text_key").agg(items.alias("near_items"))
+    close = near_matches(index, width).groupBy("text_key").agg(items.alias("near_items"))
     none = F.array().cast("array<string>")
     return (
         texts.select("doc_id", "text_key", count_words(F.col("text")).alias("n_words"))
