@@ -8,9 +8,8 @@ words stored around the rarest term settle whether the whole phrase stands
 there. Windows whose two terms stand nearly at their distance are proximity
 matches.
 
-The tables of windows and terms are as small as the benchmark, so Spark sends
-them to every task while they are below its broadcast threshold, and shuffles
-on the term beyond it. All work is done by built-in functions.
+Up to a stated number of windows, their table is sent whole to every task;
+beyond it, terms and texts are shuffled on the term. All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from storeloom.operators.materialize import materialize
 
 WINDOW_WORDS = 13
 SLOP = 3
+# Windows that are sent whole to every task at most, with their terms; about half a kilobyte each.
+SENT_WINDOWS = 50_000
 
 # Everything in ASCII that is neither a letter nor a digit separates words.
 _BREAKS = r"[\x00-/:-@\[-`{-\x7f]+"
@@ -73,29 +74,32 @@ class PhraseIndex:
 def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> PhraseIndex:
     """Index all ``docs`` (``text_key, text``) for the windows of ``benchmark`` (``item_id, text``)."""
     windows = materialize(test_windows(benchmark, width), "test-windows")
+    few = windows.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS
+    send = F.broadcast if few else (lambda table: table)
     # Full lower case only brings together more than is needed; the phrase check is exact.
     terms = windows.select("window_id", F.posexplode("words").alias("place", "word")).select(
         "window_id", "place", F.lower("word").alias("term"))
     vocabulary = terms.select("term").distinct()
     tokens = docs.select(F.explode(_pieces(F.col("text"))).alias("word")).select(F.lower("word").alias("term"))
-    uses = tokens.join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("uses"))
+    uses = tokens.join(send(vocabulary), "term").groupBy("term").agg(F.count("*").alias("uses"))
     # A window of one word is looked up by that word twice.
     by_use = F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "term", "place")))
     rarest = terms.join(uses, "term", "left").groupBy("window_id").agg(by_use.alias("t")).select(
         "window_id", F.col("t")[0].alias("rare"), F.coalesce(F.get("t", F.lit(1)), F.col("t")[0]).alias("other"))
     windows = materialize(windows.join(rarest, "window_id"), "test-lookups")
     wanted = (
-        windows.select(F.col("rare.term").alias("term"), F.lit(True).alias("rare"))
-        .unionAll(windows.select("other.term", F.lit(False))).groupBy("term").agg(F.max("rare").alias("rare"))
+        windows.select(F.col("rare.term").alias("term"), F.lit(True).alias("rare"), F.lit(False).alias("second"))
+        .unionAll(windows.select("other.term", F.lit(False), F.lit(True)))
+        .groupBy("term").agg(F.max("rare").alias("rare"), F.max("second").alias("second"))
     )
     around = F.when(F.col("rare"), F.slice("pieces", F.greatest(F.lit(1), F.col("position") + 2 - width), F.least(
         F.lit(2 * width - 1), F.col("position") + width)))
     postings = materialize(
         docs.select("text_key", _pieces(F.col("text")).alias("pieces"))
         .select("text_key", "pieces", F.posexplode("pieces").alias("position", "word"))
-        .withColumn("term", F.lower("word")).join(wanted, "term")
-        .select("term", "text_key", "position", around.alias("around")), "postings")
-    return PhraseIndex(windows, postings)
+        .withColumn("term", F.lower("word")).join(send(wanted), "term")
+        .select("term", "text_key", "position", "second", around.alias("around")), "postings")
+    return PhraseIndex(send(windows), postings)
 
 
 def _candidates(index: PhraseIndex, width: int) -> DataFrame:
@@ -115,7 +119,7 @@ def exact_matches(index: PhraseIndex, width: int = WINDOW_WORDS) -> DataFrame:
     The lists of the two rarest terms are intersected after shifting both to
     the window's start.
     """
-    second = index.postings.select(F.col("term").alias("t"), F.col("text_key").alias("k"), F.col("position").alias("p"))
+    second = index.postings.where("second").select(F.col("term").alias("t"), F.col("text_key").alias("k"), F.col("position").alias("p"))
     phrase = F.transform(F.slice("around", F.greatest(F.lit(1), F.col("shift") + 1), F.size("words")), _plain)
     return (
         _candidates(index, width).where((F.col("shift") >= 0) & (phrase == F.col("words")))
