@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeloom.jobs.common import context
 from storeloom.operators.materialize import materialize
 from storeloom.plans import marts, orders, quality, roas, validation
+from storeloom.plans.warehouse_load import RunFailed
 from storeloom.sinks.tables import Warehouse
 
 # ------------------------------------------------------------ raw id and order checks
@@ -305,9 +306,12 @@ def validate_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Gate between staging and warehouse: no products is an error."""
+    """Gate between staging and warehouse; raises ``RunFailed`` when there are no products."""
     t = context(spark, root).tables
-    return quality.staging_gate(t["product_catalog"], t["customer_profiles"], t["order_headers"])
+    gate = quality.staging_gate(t["product_catalog"], t["customer_profiles"], t["order_headers"])
+    if not gate.where("NOT passed").isEmpty():
+        raise RunFailed("staging gate failed")
+    return gate
 
 
 def profile_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeloom.jobs.common import context
 from storeloom.plans import quality, staging, warehouse_load
-from storeloom.plans.warehouse_load import RunFailed
 from storeloom.sinks.tables import Warehouse
 
-RUN_METRICS_SCHEMA = ("total_customers bigint, active_customers bigint, total_products bigint, "
-                      "total_merchants bigint, total_orders bigint, total_revenue decimal(24,2), "
-                      "todays_orders bigint")
-
 
 def ingest_staging(spark: SparkSession, root: str) -> DataFrame:
     """Replace every staging table with its department table; rows read and loaded."""
@@ -26,21 +21,15 @@ def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled daily run; its metrics row, or no row when a gate fails."""
+    """The scheduled daily run and its metrics row; raises ``RunFailed`` when a gate fails."""
     c = context(spark, root)
-    try:
-        return warehouse_load.daily_warehouse_run(spark, c.tables, c.settings, Warehouse(spark))
-    except RunFailed:
-        return spark.createDataFrame([], RUN_METRICS_SCHEMA)
+    return warehouse_load.daily_warehouse_run(spark, c.tables, c.settings, Warehouse(spark))
 
 
 def manual_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
-    """Hand-started build of all warehouse tables; row counts, or none when it fails."""
+    """Hand-started build of all warehouse tables and their row counts; raises ``RunFailed`` when a gate fails."""
     c = context(spark, root)
-    try:
-        return warehouse_load.manual_warehouse_load(spark, c.tables, c.settings, Warehouse(spark))
-    except RunFailed:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return warehouse_load.manual_warehouse_load(spark, c.tables, c.settings, Warehouse(spark))
 
 
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:

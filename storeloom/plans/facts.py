@@ -274,8 +274,8 @@ INCREMENTAL_WATCH = ("customer_key", "product_key", "merchant_key", "staff_key",
 
 def fact_orders_upsert(existing: DataFrame, tables, star: Star, now: datetime) -> DataFrame:
     """Upsert load: every column of an existing order is replaced."""
-    new = order_facts(tables, star, now, UPSERT).select(*UPSERT_COLUMNS)
-    return upsert(existing.select(*UPSERT_COLUMNS), new, ["order_id"])
+    new = order_facts(tables, star, now, UPSERT).select(existing.columns)
+    return upsert(existing, new, ["order_id"])
 
 
 def fact_orders_incremental(existing: DataFrame, tables, star: Star, now: datetime) -> DataFrame:
@@ -284,8 +284,8 @@ def fact_orders_incremental(existing: DataFrame, tables, star: Star, now: dateti
     A replaced order keeps its original ``order_date_key``; a price-only
     difference changes nothing.
     """
-    new = order_facts(tables, star, now, INCREMENTAL).select(*INCREMENTAL_COLUMNS)
-    return upsert_changed(existing.select(*INCREMENTAL_COLUMNS), new, ["order_id"],
+    new = order_facts(tables, star, now, INCREMENTAL).select(existing.columns)
+    return upsert_changed(existing, new, ["order_id"],
                           INCREMENTAL_WATCH, keep_from_target=["order_date_key"])
 
 

@@ -72,9 +72,9 @@ def orphan_order_rows(tables) -> DataFrame:
         matched = per_id.join(header_ids.withColumn("_known", F.lit(True)), "order_id", "left")
         orphan = F.col("order_id").isNotNull() & F.col("_known").isNull()
         frames.append(matched.agg(
-            F.sum(F.when(orphan, F.col("n")).otherwise(0)).cast("bigint").alias("orphan_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
             F.count_if(orphan).cast("bigint").alias("orphan_orders"),
-            F.sum(F.when(F.col("order_id").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_order_rows"),
+            F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_order_rows"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         ).select(F.lit(name).alias("source_table"), "*"))
     return _union(frames)
@@ -90,9 +90,9 @@ def invalid_id_report(tables) -> DataFrame:
         invalid = F.col("v").isNotNull() & ~valid
         frames.append(per_value.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
-            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_ids"),
-            F.sum(F.when(invalid, F.col("n")).otherwise(0)).cast("bigint").alias("invalid_ids"),
-            F.sum(F.when(F.col("v").isNotNull() & valid, F.col("n")).otherwise(0)).cast("bigint").alias("valid_ids"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_ids"),
+            F.coalesce(F.sum(F.when(invalid, F.col("n"))), F.lit(0)).cast("bigint").alias("invalid_ids"),
+            F.coalesce(F.sum(F.when(F.col("v").isNotNull() & valid, F.col("n"))), F.lit(0)).cast("bigint").alias("valid_ids"),
             F.count_if(invalid).cast("bigint").alias("distinct_invalid"),
         ).select(F.lit(f"{table}.{column}").alias("column_name"), "*"))
     return _union(frames)

@@ -40,8 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, setting one if absent.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; that is used
-    as is. Only when it is unset (local runs) a folder below the SQL warehouse
-    directory is used, never a machine-local temporary folder.
+    as is. Only in local runs may it be unset; a folder below the SQL warehouse
+    directory is used then.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
         configured = base.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

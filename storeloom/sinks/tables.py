@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 _seq = itertools.count(1)
 _NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
 
+# Property of a table's view that names the stored version it shows.
+_VERSION = "storeloom.version"
+
 
 class Warehouse:
     """Named tables of one catalog database.
@@ -57,15 +60,21 @@ class Warehouse:
         writer = df.write.format("parquet")
         if bucket_by:
             buckets, column = bucket_by
-            writer = writer.bucketBy(buckets, column).sortBy(column)
+            # One task holds all rows of a bucket, so each bucket is one file.
+            writer = df.repartition(buckets, column).write.format("parquet").bucketBy(buckets, column).sortBy(column)
         writer.saveAsTable(version)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS SELECT * FROM {version}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} TBLPROPERTIES ('{_VERSION}' = '{version}') AS SELECT * FROM {version}")
         return self.spark.table(version)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows to a plain table, creating it on first use."""
-        q = self._qualified(name)
-        df.write.format("parquet").mode("append").saveAsTable(q)
+        """Append rows to the current version of a table, creating it on first use.
+
+        Columns are matched by name.
+        """
+        if not self.exists(name):
+            return self.replace(name, df)
+        version = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)} ('{_VERSION}')").first()["value"]
+        df.select(self.spark.table(version).columns).write.insertInto(version)
         return self.table(name)
 
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:

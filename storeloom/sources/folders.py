@@ -67,11 +67,9 @@ def read_group(spark: SparkSession, reader: str, paths: Sequence[str], columns:
     """Rows of all files of one format as ``path`` plus text columns."""
     paths = list(paths)
     if reader == "csv":
-        df = text_files._reader(spark, ",", False).csv(paths).withColumn("path", F.col("_metadata.file_path"))
-        df = text_files.normalize_columns(df)
-        return _as_text(df, columns)
+        return _as_text(text_files.scan_csv(spark, paths, with_path=True), columns)
     if reader == "parquet":
-        df = spark.read.parquet(*paths).withColumn("path", F.col("_metadata.file_path"))
+        df = spark.read.option("mergeSchema", True).parquet(*paths).withColumn("path", F.col("_metadata.file_path"))
         return _as_text(df, columns)
     if reader == "json":
         return _as_text(json_files.scan_json(spark, paths, columns).withColumn("path", F.lit(None).cast("string")),
@@ -119,7 +117,7 @@ def rows_per_file(spark: SparkSession, root: str) -> DataFrame:
     csv_paths = [r.path for r in files if r.reader == "csv"]
     pq_paths = [r.path for r in files if r.reader == "parquet"]
     if csv_paths:
-        counted.append(text_files._reader(spark, ",", False).csv(csv_paths)
+        counted.append(text_files._reader(spark, ",", True).csv(csv_paths)
                        .groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("n")))
     if pq_paths:
         counted.append(spark.read.parquet(*pq_paths)

@@ -8,10 +8,13 @@ file whose header parses to a single column is read again as tab-separated.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 INDEX_COLUMN = "unnamed_0"
 
@@ -59,14 +62,32 @@ def _reader(spark: SparkSession, sep: str, multiline: bool):
     )
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> DataFrame:
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files in groups that share one header line; files without any line are left out."""
+    fields = F.array_sort(F.collect_list(F.struct("position", "raw_name")))
+    headers = header_rows(spark, paths).groupBy("path").agg(fields.alias("header"))
+    groups = headers.groupBy("header").agg(F.array_sort(F.collect_list("path")).alias("paths")).select("paths").collect()
+    return sorted([unquote(p) for p in r.paths] for r in groups)
+
+
+def scan_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = True,
+             with_path: bool = False) -> DataFrame:
     """Comma-separated files with a header; every value read as text.
 
+    Columns are matched by name: files may order them differently, and a
+    column that a file lacks is NULL. A quoted field may hold line breaks;
+    with ``multiline=False`` it may not, and large files are read in splits.
+
     An empty unquoted field is NULL and a quoted empty field is empty text.
     Headers are normalized to staging names.
     """
-    df = _reader(spark, ",", multiline).csv(paths if isinstance(paths, str) else list(paths))
-    return normalize_columns(df)
+    groups = _files_by_header(spark, [paths] if isinstance(paths, str) else paths)
+    parts = [normalize_columns(_reader(spark, ",", multiline).csv(files).withColumn("path", F.col("_metadata.file_path")))
+             for files in groups]
+    if not parts:
+        return spark.createDataFrame([], "path string") if with_path else spark.createDataFrame([], StructType([]))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return df if with_path else df.drop("path")
 
 
 def header_fields(spark: SparkSession, path: str) -> int:
