@@ -32,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Characters outside these ranges may belong to a Unicode version in which the
 # two regular expression engines disagree; such texts are split by the library.
 SETTLED = re.compile("[\x00-՗ -₎₠-ꟍ가-힣\U0001f000-\U0001faff]*")
-CACHED_PIECES = 100_000
+CACHED_PIECES = 500_000
 LONGEST_CACHED = 40
 
 

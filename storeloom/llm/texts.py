@@ -17,6 +17,14 @@ ROWS_AT_ONCE = 128
 SPACE = r"[ \t-\r]+"
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values; arrays of numbers are converted without an object for each cell."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)) or column.values.null_count:
+        return column.to_pylist()
+    cells, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    return [cells[a:b].tolist() if known else None for a, b, known in zip(ends, ends[1:], column.is_valid().to_pylist())]
+
+
 def map_values(
     frame: DataFrame,
     keep: Sequence[str],
@@ -39,7 +47,7 @@ def map_values(
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                rows = [work(v) for v in part.column(part.num_columns - 1).to_pylist()]
+                rows = [work(v) for v in _values(part.column(part.num_columns - 1))]
                 made = [pa.array(list(c), type=t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)
 
