@@ -38,10 +38,11 @@ def mean_price_amount(quantity: Column | str, price_sum: Column | str, price_cou
     """``quantity * sum(price) / count(price)`` rounded half-up to cents once.
 
     The product is formed before the division so the unrounded mean price is
-    never truncated: 30,000 units at prices 1, 1 and 2 give 40000.00.
+    never truncated: 30,000 units at prices 1, 1 and 2 give 40000.00. An
+    amount that ``decimal(14, 2)`` cannot hold is NULL.
     """
     num = _col(quantity).cast("decimal(20,0)") * _col(price_sum).cast("decimal(22,2)")
-    return ratio(num, price_count, 2, 14)
+    return ratio(num.try_cast("decimal(28,4)"), price_count, 2).try_cast("decimal(14,2)")
 
 
 def round_money(c: Column | str, precision: int = 14) -> Column:

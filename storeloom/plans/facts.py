@@ -43,6 +43,9 @@ FACT_ORDER_COLUMNS = (
     "processing_time_hours", "on_time_delivery", "updated_at",
 )
 
+# A larger total quantity is taken for a typing error: the order stays, without quantity and amounts.
+MAX_QUANTITY = 2**31 - 1
+
 # Fixed description of the booked advertising cost rows.
 COST_DESCRIPTION = "Paid search and social advertising"
 COST_CATEGORY = "digital_ads"
@@ -167,6 +170,13 @@ _PRODUCT_NUMBERS = {
 }
 
 
+def _gross(quantity: Column) -> Column:
+    """Gross amount: 0 without a quantity or a price, NULL when the quantity or the amount is out of range."""
+    unknown = quantity.isNull() | F.col("price_sum").isNull()
+    amount = mean_price_amount(quantity, "price_sum", "price_count")
+    return F.when(unknown, F.lit(0)).when(quantity <= MAX_QUANTITY, amount).cast("decimal(14,2)")
+
+
 def order_facts(tables, star: Star, now: datetime, rules: OrderFactRules = FULL_REFRESH) -> DataFrame:
     """One fact row per dated, deduplicated order under the given rules."""
     return assemble_order_facts(reduce_order_sides(tables, rules.complete_lines_only), star, now, rules)
@@ -211,16 +221,15 @@ def assemble_order_facts(sides: OrderSides, star: Star, now: datetime,
     if rules.amounts == "full_refresh":
         quantity = F.coalesce(total, F.lit(1))
         unit = F.coalesce(mean, F.lit(0))
-        gross = F.coalesce(mean_price_amount(total, "price_sum", "price_count"), F.lit(0))
+        gross = _gross(total)
     else:
         q = F.coalesce(total, F.lit(1))
         quantity, unit = q, F.coalesce(mean, F.lit(0))
-        gross = F.coalesce(mean_price_amount(q, "price_sum", "price_count"), F.lit(0))
+        gross = _gross(q)
         if rules.amounts == "incremental":
             quantity = F.when(has_lines, quantity)
             unit = F.when(has_lines, unit)
             gross = F.when(has_lines, gross)
-    gross = gross.cast("decimal(14,2)")
     delivery = delivery_columns("delay_in_days")
     return j.select(
         "order_id",
@@ -231,7 +240,7 @@ def assemble_order_facts(sides: OrderSides, star: Star, now: datetime,
         F.col("campaign_key").cast("bigint").alias("campaign_key"),
         F.col("order_date_key").cast("bigint").alias("order_date_key"),
         F.col("estimated_arrival_key").cast("bigint").alias("estimated_arrival_key"),
-        quantity.cast("int").alias("quantity"),
+        quantity.try_cast("int").alias("quantity"),
         unit.cast("decimal(12,2)").alias("unit_price"),
         gross.alias("gross_amount"),
         F.lit(0).cast("decimal(14,2)").alias("discount_amount"),
@@ -296,7 +305,7 @@ def fact_sales_legacy(tables, star: Star, grace_days: int = 3) -> DataFrame:
 
     The chosen line is the smallest by (price, parsed quantity), NULLs last.
     Unknown or missing dimension members get key -1, and the on-time flag
-    uses the grace-period rule.
+    uses the grace-period rule. A quantity or an amount out of range is NULL.
     """
     headers = dedupe_order_headers(tables["order_headers"])
     priced = tables["line_prices"].filter(F.col("order_id").isNotNull()).select(
@@ -330,9 +339,9 @@ def fact_sales_legacy(tables, star: Star, grace_days: int = 3) -> DataFrame:
         .join(current_keys(star.campaign, "campaign_id", "campaign_key", "campaign_key"), "_campaign_key_id", "left")
         .join(calendar_keys(star.calendar, "order_date_key"), "_order_date_key_date", "left")
     )
-    quantity = F.coalesce(F.col("qty"), F.lit(1)).cast("int")
+    quantity = F.coalesce(F.col("qty"), F.lit(1)).try_cast("int")
     price = F.coalesce(F.col("price"), F.lit(0)).cast("decimal(10,2)")
-    total = (price * quantity).cast("decimal(14,2)")
+    total = (price * quantity).try_cast("decimal(14,2)")
     has_row = F.coalesce(F.col("has_delay_row"), F.lit(False))
     unknown = F.lit(-1).cast("bigint")
     return j.select(

@@ -143,16 +143,22 @@ def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame], relations
                       _sev(passed, CRITICAL).alias("severity"))
 
 
-def check_business_rules(fact: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
-    """Negative net amounts (HIGH), future order dates (MEDIUM), quantity <= 0 (HIGH)."""
+def check_business_rules(fact: DataFrame, calendar: DataFrame, as_of: date, unusable_quantities: bool = False) -> DataFrame:
+    """Negative net amounts (HIGH), future order dates (MEDIUM), quantity <= 0 (HIGH).
+
+    ``unusable_quantities`` adds a rule for orders loaded without a quantity
+    because theirs was out of range (HIGH).
+    """
     days = F.broadcast(calendar.select(F.col("date_key").alias("order_date_key"), "full_date"))
     j = fact.join(days, "order_date_key", "left")
     agg = j.agg(
         F.count_if(F.col("net_amount") < 0).cast("bigint").alias("negative_amounts"),
         F.count_if(F.col("full_date") > F.lit(as_of)).cast("bigint").alias("future_order_dates"),
         F.count_if(F.col("quantity") <= 0).cast("bigint").alias("zero_quantity_orders"),
+        *([F.count_if(F.col("quantity").isNull()).cast("bigint").alias("unusable_quantities")]
+          if unusable_quantities else []),
     )
-    rules = agg.unpivot([], ["negative_amounts", "future_order_dates", "zero_quantity_orders"], "rule", "violations")
+    rules = agg.unpivot([], agg.columns, "rule", "violations")
     passed = F.col("violations") == 0
     rule_sev = F.when(F.col("rule") == "future_order_dates", MEDIUM).otherwise(HIGH)
     return rules.select("rule", "violations", passed.alias("passed"),
@@ -207,7 +213,7 @@ def quality_issues(tables: Mapping[str, DataFrame | None], as_of: date) -> DataF
             .alias("description"),
         ))
         if "dim_date" in present:
-            rules = check_business_rules(present["fact_orders"], present["dim_date"], as_of)
+            rules = check_business_rules(present["fact_orders"], present["dim_date"], as_of, unusable_quantities=True)
             frames.append(rules.filter(~F.col("passed")).select(
                 F.col("rule").alias("check_name"), "severity", F.lit("fact_orders").alias("table_name"),
                 F.lit(None).cast("string").alias("column_name"), F.col("violations").alias("affected_rows"),

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from tables import make_tables
 
-from storeloom.plans import facts
+from storeloom.plans import facts, quality
 from storeloom.settings import RunSettings
 
 NOW = datetime(2024, 6, 30)
@@ -116,3 +116,18 @@ def test_legacy_sales_picks_lowest_line(spark):
     assert (f["ORD2"].price, f["ORD2"].quantity, f["ORD2"].total_amount) == (D("0.00"), 1, D("0.00"))
     assert f["ORD6"].order_date_key == -1 and f["ORD5"].order_date_key == -1
     assert f["ORD1"].on_time_delivery is True and f["ORD2"].on_time_delivery is None
+
+
+def test_order_with_quantity_out_of_range_stays_without_amounts(spark):
+    # Made-up typing errors: one beyond an integer, one of thirteen digits.
+    lines = [(0, "ORD1", D("10.00"), "3000000000px"), (1, "ORD2", D("10.00"), "9999999999999"), (2, "ORD3", D("10.00"), "2")]
+    t = make_tables(spark, line_prices=lines, order_headers=[(f"ORD{i}", "USER1", None, DAY) for i in (1, 2, 3)])
+    star = facts.build_star(spark, t, RunSettings(now=NOW))
+    for rules in (facts.FULL_REFRESH, facts.INCREMENTAL):
+        fact = facts.order_facts(t, star, NOW, rules)
+        f = {r.order_id: (r.quantity, r.gross_amount, r.net_amount) for r in fact.collect()}
+        assert f == {"ORD1": (None, None, None), "ORD2": (None, None, None), "ORD3": (2, D("20.00"), D("20.00"))}
+    found = quality.check_business_rules(fact, star.calendar, DAY, unusable_quantities=True).collect()
+    assert {r.rule: r.violations for r in found}["unusable_quantities"] == 2
+    sales = {r.order_id: (r.quantity, r.total_amount) for r in facts.fact_sales_legacy(t, star).collect()}
+    assert sales["ORD1"] == (None, None) and sales["ORD3"] == (2, D("20.00"))
