@@ -138,6 +138,23 @@ def test_near_fingerprints_are_linked(spark, docs, rows, nothing):
     assert simhash.drop_near_duplicates(nothing).count() == 0
 
 
+def test_components_of_chains_and_random_links(spark):
+    rng = random.Random(7)
+    links = [(rng.randrange(900), rng.randrange(900)) for _ in range(500)] + [(i, i + 1) for i in range(2000, 2040)]
+    links += [(2040, 2000), (7, 7), (None, 3), (3, None), links[0]]
+    rng.shuffle(links)
+    want = {x: x for pair in links if None not in pair for x in pair}
+    for _ in want:
+        for a, b in links:
+            if a is not None and b is not None:
+                want[a] = want[b] = min(want[a], want[b])
+    table = spark.createDataFrame(links, "x int, y int").repartition(6)
+    found = components.connected_components(table).collect()
+    assert {r.node: r.component for r in found} == {x: c for x, c in want.items() if x != c}
+    assert len(found) == len({r.node for r in found})
+    assert components.connected_components(table.limit(0)).count() == 0
+
+
 def test_alike_lines(spark, nothing):
     long = "the quick brown fox jumps over the lazy dog while nobody in the village is looking at all"
     made = spark.createDataFrame([(2, f"{long}\nmine", "x"), (1, f"{long}!\n\nfirst", "x"), (3, f"{long}\n{long}", "x"),
