@@ -38,6 +38,7 @@ SIMILARITY = 0.8
 CHARS_AT_ONCE = 1 << 21
 CHARS_IN_CACHE = 1 << 15
 GROUP_ROWS = 5_000
+SHINGLES_AT_ONCE = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_2 = np.uint64(0x9E3779B97F4A7C15**2 % 2**64)
@@ -144,13 +145,24 @@ def shingle_set(line: str) -> np.ndarray:
     return found[np.r_[True, found[1:] != found[:-1]]]
 
 
-def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether the Jaccard similarity of two shingle sets is high enough."""
-    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
-        return False
-    both = np.sort(np.concatenate((a, b)))
-    common = np.count_nonzero(both[1:] == both[:-1])
-    return common >= similarity * (len(a) + len(b) - common)
+def alike(own: np.ndarray, others: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each of some shingle sets, whether its Jaccard similarity with ``own`` is high enough."""
+    sizes = np.fromiter(map(len, others), np.int64, len(others))
+    found = np.minimum(sizes, len(own)) >= similarity * np.maximum(sizes, len(own))
+    near, start = np.flatnonzero(found), 0
+    # Sets are looked up together, but not more shingles than fit the memory of a worker easily.
+    ends = np.cumsum(sizes[near])
+    while start < len(near):
+        done = ends[start] - sizes[near[start]]
+        stop = max(start + 1, int(np.searchsorted(ends, done + SHINGLES_AT_ONCE, "right")))
+        block, n = near[start:stop], sizes[near[start:stop]]
+        shingles = np.concatenate([others[i] for i in block])
+        at = np.searchsorted(own, shingles)
+        at[at == len(own)] = 0
+        common = np.add.reduceat(own[at] == shingles, np.cumsum(n) - n, dtype=np.int64)
+        found[block] = common >= similarity * (n + len(own) - common)
+        start = stop
+    return found
 
 
 def _link(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -169,8 +181,8 @@ def _link(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
             while todo and unseen:
                 line, own = todo.pop()
                 rest = []
-                for other in unseen:
-                    if alike(own, other[1], similarity):
+                for other, near in zip(unseen, alike(own, [shingles for _, shingles in unseen], similarity)):
+                    if near:
                         links.append((line, other[0]))
                         todo.append(other)
                     else:

@@ -164,6 +164,21 @@ def test_alike_lines(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).columns == nothing.columns
 
 
+def test_similarity_of_many_lines_at_once(monkeypatch):
+    rng = random.Random(3)
+    base = " ".join(_words(rng, 30))
+    lines = ["", "a", base, base + "!", " ".join(_words(rng, 30))]
+    lines += ["".join(c for c in base if rng.random() > share) for share in (0.001, 0.01, 0.02, 0.03, 0.04) for _ in range(20)]
+    sets = [line_dedup.shingle_set(line) for line in lines]
+    plain = [{padded[i:i + 6] for i in range(len(padded) - 5)} for padded in (line.ljust(6, "\0") for line in lines)]
+    for at_once in (1 << 20, 300):  # all sets together, and one or two at a time
+        monkeypatch.setattr(line_dedup, "SHINGLES_AT_ONCE", at_once)
+        for own, mine in zip(sets, plain):
+            want = [len(mine & other) >= 0.8 * len(mine | other) for other in plain]
+            assert line_dedup.alike(own, sets, 0.8).tolist() == want
+    assert line_dedup.alike(sets[0], [], 0.8).tolist() == []
+
+
 def test_maximal_segments():
     for seed in range(30):
         rng = np.random.default_rng(seed)
