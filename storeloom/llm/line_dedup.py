@@ -7,9 +7,9 @@ Of every connected group of lines, in whatever texts they stand, the first
 line stays (smallest ``doc_id``, then place in the text).
 
 A signature takes one hash for each shingle: hashes are dealt to bins, each
-bin keeps its smallest, and an empty bin borrows from the next. Ten bands of
-five bins meet with a probability of 98 % at a similarity of 0.8 and of over
-99.9 % from 0.9 on. Buckets with the same members are compared once.
+bin keeps its smallest, and an empty bin borrows from the next. Twenty bands
+of five bins meet with a probability of over 99.9 % from a similarity of 0.8
+on. Buckets with the same members are compared once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from storeloom.llm.texts import map_values
 from storeloom.operators.materialize import materialize
 
 SHINGLE = 6
-BANDS, ROWS = 10, 5
+BANDS, ROWS = 20, 5
 BINS = BANDS * ROWS
 SIMILARITY = 0.8
 # Characters among which equal lines are signed once, characters signed together, lines compared in one part.

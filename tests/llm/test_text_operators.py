@@ -164,6 +164,19 @@ def test_alike_lines(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).columns == nothing.columns
 
 
+def test_lines_just_alike_enough_share_a_band():
+    rng = np.random.default_rng(1)
+    lines = ["".join(map(chr, rng.integers(97, 123, 1000))) for _ in range(2000)]
+    # Eighteen changed characters far apart leave a similarity of 0.80.
+    changed = []
+    for line in lines:
+        places = set((6 + 54 * np.arange(18) + rng.integers(0, 48, 18)).tolist())
+        changed.append("".join("#" if i in places else c for i, c in enumerate(line)))
+    assert all(line_dedup.alike(line_dedup.shingle_set(a), [line_dedup.shingle_set(b)], 0.8)[0] for a, b in zip(lines, changed))
+    apart = ~(line_dedup.band_keys(lines) == line_dedup.band_keys(changed)).any(1)
+    assert apart.sum() <= 4
+
+
 def test_similarity_of_many_lines_at_once(monkeypatch):
     rng = random.Random(3)
     base = " ".join(_words(rng, 30))
