@@ -160,6 +160,17 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, group_
     return ordered.mapInArrow(lambda batches: _link_groups(batches, max_distance), "a long, b long")
 
 
+def _groups(marked: DataFrame, max_distance: int) -> DataFrame:
+    """The group of every fingerprint that has a ``doc_id``, and the smallest ``doc_id`` in it: ``fingerprint, group, component_id``."""
+    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("first_id"))
+                        .where("first_id is not null"), "fingerprint-nodes")
+    found = connected_components(fingerprint_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), max_distance))
+    grouped = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
+    first = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return grouped.join(first, "group").select("fingerprint", "group", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Return ``doc_id, fingerprint, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -170,27 +181,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     play no part.
     """
     marked = materialize(fingerprints(docs, shingle_words=shingle_words), "fingerprints")
-    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-                        .where("node is not null").select("node", "fingerprint"), "fingerprint-nodes")
-    found = connected_components(fingerprint_links(nodes, max_distance))
-    classes = nodes.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return marked.join(_groups(marked, max_distance), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Return one row of each group of near duplicates, the one with the smallest ``doc_id``, with all columns.
 
-    Of rows that repeat that id, one stays. Rows without a ``doc_id`` stay
-    only if nothing is near them that has one.
+    An id that stands for texts of several groups can stay once for each of
+    them. Rows without a ``doc_id`` stay only if nothing is near them that
+    has one. Of equal rows, one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    alone = groups.where("component_id is null").select("doc_id", "fingerprint").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    nameless = docs.where("doc_id is null")
-    if alone.isEmpty():
-        return named
-    marked = fingerprints(nameless.select(F.struct("*").alias("row"), "text"), keep=("row",), shingle_words=shingle_words)
-    return named.unionByName(marked.join(alone.select("fingerprint"), "fingerprint", "left_semi")
-                             .dropDuplicates(["fingerprint"]).select("row.*"))
+    text_key = F.xxhash64("doc_id", "text").alias("text_key")
+    marked = materialize(fingerprints(docs.select("doc_id", text_key, "text"), ("doc_id", "text_key"), shingle_words=shingle_words),
+                         "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    kept = (
+        marked.join(_groups(marked, max_distance), "fingerprint", "left")
+        .groupBy(F.coalesce("group", "fingerprint").alias("group")).agg(F.min(place).alias("first")).select("first.text_key")
+    )
+    named = docs.select(F.struct("*").alias("row"), text_key)
+    return named.join(kept, "text_key", "left_semi").dropDuplicates(["text_key"]).select("row.*")

@@ -138,6 +138,13 @@ def test_near_fingerprints_are_linked(spark, docs, rows, nothing):
     assert simhash.drop_near_duplicates(nothing).count() == 0
 
 
+def test_an_id_with_two_texts_loses_neither_group(spark):
+    rng = random.Random(4)
+    one, two = (" ".join(_words(rng, 80)) for _ in range(2))
+    made = spark.createDataFrame([(1, one, "x"), (1, two, "x"), (2, one, "x"), (3, two, "x"), (1, one, "x")], SCHEMA)
+    assert sorted(r.text for r in simhash.drop_near_duplicates(made).collect()) == sorted([one, two])
+
+
 def test_components_of_chains_and_random_links(spark):
     rng = random.Random(7)
     links = [(rng.randrange(900), rng.randrange(900)) for _ in range(500)] + [(i, i + 1) for i in range(2000, 2040)]
