@@ -161,9 +161,8 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, group_
 
 
 def _groups(marked: DataFrame, max_distance: int) -> DataFrame:
-    """The group of every fingerprint that has a ``doc_id``, and the smallest ``doc_id`` in it: ``fingerprint, group, component_id``."""
-    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("first_id"))
-                        .where("first_id is not null"), "fingerprint-nodes")
+    """The group of every fingerprint, and the smallest ``doc_id`` in it: ``fingerprint, group, component_id``."""
+    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("first_id")), "fingerprint-nodes")
     found = connected_components(fingerprint_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), max_distance))
     grouped = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
@@ -176,8 +175,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     ``component_id`` is the smallest document reachable over links. Null and
     empty texts have fingerprint 0 and are linked like any other. Rows
-    without a ``doc_id`` get the component of an equal fingerprint, if it
-    has one, and else null. Repeated rows each give a row; other columns
+    without a ``doc_id`` are linked too; a group that has no other rows has
+    a null ``component_id``. Repeated rows each give a row; other columns
     play no part.
     """
     marked = materialize(fingerprints(docs, shingle_words=shingle_words), "fingerprints")
@@ -197,7 +196,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
     kept = (
         marked.join(_groups(marked, max_distance), "fingerprint", "left")
-        .groupBy(F.coalesce("group", "fingerprint").alias("group")).agg(F.min(place).alias("first")).select("first.text_key")
+        .groupBy("group").agg(F.min(place).alias("first")).select("first.text_key")
     )
     named = docs.select(F.struct("*").alias("row"), text_key)
     return named.join(kept, "text_key", "left_semi").dropDuplicates(["text_key"]).select("row.*")

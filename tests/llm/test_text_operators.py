@@ -145,6 +145,22 @@ def test_an_id_with_two_texts_loses_neither_group(spark):
     assert sorted(r.text for r in simhash.drop_near_duplicates(made).collect()) == sorted([one, two])
 
 
+def test_rows_without_an_id_are_linked(spark):
+    rng = random.Random(6)
+
+    def near_copies():
+        words = _words(rng, 300)
+        own = simhash.fingerprint(" ".join(words))
+        changed = (" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(300))
+        return " ".join(words), next(t for t in changed if 0 < ((simhash.fingerprint(t) ^ own) & (1 << 64) - 1).bit_count() <= 4)
+
+    (a, near_a), (b, near_b) = near_copies(), near_copies()
+    made = spark.createDataFrame([(None, a, "x"), (None, near_a, "x"), (None, b, "x"), (9, near_b, "x")], SCHEMA)
+    assert sorted(str(r.component_id) for r in simhash.near_duplicates(made).collect()) == ["9", "9", "None", "None"]
+    kept = simhash.drop_near_duplicates(made).collect()
+    assert len(kept) == 2 and {r.text for r in kept if r.doc_id == 9} == {near_b}
+
+
 def test_components_of_chains_and_random_links(spark):
     rng = random.Random(7)
     links = [(rng.randrange(900), rng.randrange(900)) for _ in range(500)] + [(i, i + 1) for i in range(2000, 2040)]
