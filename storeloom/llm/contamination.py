@@ -65,14 +65,22 @@ def test_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Windows, each with its two rarest terms and their places, and the postings of those terms."""
+    """Windows, each with its two rarest terms and their places, and the postings of those terms.
+
+    Postings of the rarest terms hold ``reach`` words on either side.
+    """
 
     windows: DataFrame
     postings: DataFrame
+    reach: int
 
 
-def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> PhraseIndex:
-    """Index all ``docs`` (``text_key, text``) for the windows of ``benchmark`` (``item_id, text``)."""
+def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = SLOP) -> PhraseIndex:
+    """Index all ``docs`` (``text_key, text``) for the windows of ``benchmark`` (``item_id, text``).
+
+    Proximity matches can be asked for up to ``slop``.
+    """
+    reach = width - 1 + slop
     windows = materialize(test_windows(benchmark, width), "test-windows")
     few = windows.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS
     send = F.broadcast if few else (lambda table: table)
@@ -92,19 +100,19 @@ def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
         .unionAll(windows.select("other.term", F.lit(False), F.lit(True)))
         .groupBy("term").agg(F.max("rare").alias("rare"), F.max("second").alias("second"))
     )
-    around = F.when(F.col("rare"), F.slice("pieces", F.greatest(F.lit(1), F.col("position") + 2 - width), F.least(
-        F.lit(2 * width - 1), F.col("position") + width)))
+    around = F.when(F.col("rare"), F.slice("pieces", F.greatest(F.lit(1), F.col("position") + 1 - reach), F.least(
+        F.lit(2 * reach + 1), F.col("position") + 1 + reach)))
     postings = materialize(
         docs.select("text_key", _pieces(F.col("text")).alias("pieces"))
         .select("text_key", "pieces", F.posexplode("pieces").alias("position", "word"))
         .withColumn("term", F.lower("word")).join(send(wanted), "term")
         .select("term", "text_key", "position", "second", around.alias("around")), "postings")
-    return PhraseIndex(send(windows), postings)
+    return PhraseIndex(send(windows), postings, reach)
 
 
-def _candidates(index: PhraseIndex, width: int) -> DataFrame:
+def _candidates(index: PhraseIndex) -> DataFrame:
     """Where each window would start by its rarest term; ``shift`` is that start's index in ``around``."""
-    shift = F.col("place") - F.greatest(F.lit(0), F.col("place") + 1 - width) - F.col("rare.place")
+    shift = F.col("place") - F.greatest(F.lit(0), F.col("place") - index.reach) - F.col("rare.place")
     return (
         index.postings.where("around is not null").withColumnRenamed("position", "place")
         .join(index.windows, F.col("term") == F.col("rare.term"))
@@ -113,7 +121,7 @@ def _candidates(index: PhraseIndex, width: int) -> DataFrame:
     )
 
 
-def exact_matches(index: PhraseIndex, width: int = WINDOW_WORDS) -> DataFrame:
+def exact_matches(index: PhraseIndex) -> DataFrame:
     """Places where a whole window stands: ``text_key, start, end, items``.
 
     The lists of the two rarest terms are intersected after shifting both to
@@ -122,19 +130,19 @@ def exact_matches(index: PhraseIndex, width: int = WINDOW_WORDS) -> DataFrame:
     second = index.postings.where("second").select(F.col("term").alias("t"), F.col("text_key").alias("k"), F.col("position").alias("p"))
     phrase = F.transform(F.slice("around", F.greatest(F.lit(1), F.col("shift") + 1), F.size("words")), _plain)
     return (
-        _candidates(index, width).where((F.col("shift") >= 0) & (phrase == F.col("words")))
+        _candidates(index).where((F.col("shift") >= 0) & (phrase == F.col("words")))
         .join(second, (F.col("other.term") == F.col("t")) & (F.col("text_key") == F.col("k"))
               & (F.col("start") + F.col("other.place") == F.col("p")), "left_semi")
         .select("text_key", "start", (F.col("start") + F.size("words")).alias("end"), "items")
     )
 
 
-def near_matches(index: PhraseIndex, width: int = WINDOW_WORDS, slop: int = SLOP) -> DataFrame:
+def near_matches(index: PhraseIndex, slop: int = SLOP) -> DataFrame:
     """Texts in which a window's two rarest terms stand within ``slop`` words of their distance: ``text_key, items``."""
     expected = F.col("shift") + F.col("other.place") + 1
     first = F.greatest(F.lit(1), expected - slop)
     nearby = F.slice("around", first, F.greatest(F.lit(0), expected + slop + 1 - first))
-    return _candidates(index, width).where(F.exists(nearby, lambda w: F.lower(w) == F.col("other.term"))).select("text_key", "items")
+    return _candidates(index).where(F.exists(nearby, lambda w: F.lower(w) == F.col("other.term"))).select("text_key", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -154,8 +162,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
         lambda done, s: F.struct((done.n + F.greatest(F.lit(0), s.end - F.greatest(s.start, done.end))).alias("n"),
                                  F.greatest(s.end, done.end).alias("end")), lambda done: done.n)
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
-    hits = exact_matches(index, width).groupBy("text_key").agg(covered.cast("long").alias("n_hit"), items.alias("items"))
-    close = near_matches(index, width).groupBy("text_key").agg(items.alias("near_items"))
+    hits = exact_matches(index).groupBy("text_key").agg(covered.cast("long").alias("n_hit"), items.alias("items"))
+    close = near_matches(index).groupBy("text_key").agg(items.alias("near_items"))
     none = F.array().cast("array<string>")
     return (
         texts.select("doc_id", "text_key", count_words(F.col("text")).alias("n_words"))

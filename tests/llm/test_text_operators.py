@@ -104,6 +104,16 @@ def test_contamination(spark, docs, rows, nothing):
     assert contamination.drop_contaminated(nothing, items).columns == nothing.columns
 
 
+def test_words_put_into_a_passage_leave_it_near(spark):
+    common = [f"common{i}" for i in range(11)]
+    item = spark.createDataFrame([(7, " ".join(["first", *common, "last"]))], "item_id long, text string")
+    texts = [["first", *common[:5], *["more"] * n, *common[5:], "last"] for n in (0, 3, 4)]
+    made = spark.createDataFrame([(i, " ".join(["lead"] * 20 + t + ["tail"] * 20), "x") for i, t in enumerate(texts)]
+                                 + [(9, " ".join(common * 9), "x")], SCHEMA)
+    out = {r.doc_id: (r.n_hit, r.near_items) for r in contamination.contamination(made, item).collect()}
+    assert out == {0: (13, ["7"]), 1: (0, ["7"]), 2: (0, []), 9: (0, [])}
+
+
 def test_quality_rules(docs, rows, nothing):
     entries = quality_rules.ledger(docs)
     got = {r.doc_id: r for r in entries.collect()}
