@@ -51,10 +51,11 @@ def test_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows of the items: ``window_id, words, items``.
 
     An item of fewer words than a window is one window; one without words
-    or without an ``item_id`` has none.
+    has none. Items without an ``item_id`` have windows like any other, but
+    are not named in ``items``.
     """
     words = F.transform(F.array_remove(_pieces(F.col("text")), ""), _plain)
-    items = benchmark.where("item_id is not null").select("item_id", words.alias("w")).where("size(w) > 0")
+    items = benchmark.select("item_id", words.alias("w")).where("size(w) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("w") - (width - 1)))
     return (
         items.select("item_id", "w", F.explode(starts).alias("s")).select("item_id", F.slice("w", F.col("s"), width).alias("words"))

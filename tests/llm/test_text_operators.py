@@ -99,7 +99,9 @@ def test_contamination(spark, docs, rows, nothing):
     by_id = {r.doc_id: r for r in out}
     hit = min(20, len(rows[3][1].split()))
     assert (by_id[3].n_hit, by_id[3].items) == (hit, ["7"]) and (by_id[203].n_hit, by_id[203].items) == (2, ["8"])
-    assert by_id[200].n_words == 0 and by_id[204].n_hit == 0
+    assert by_id[200].n_words == 0 and by_id[200].n_hit == 0
+    # The item without an id counts, but has no name to report.
+    assert (by_id[204].n_hit, by_id[204].items) == (90, [])
     assert all(r.n_hit == 0 for r in contamination.contamination(docs, items.limit(0)).collect())
     assert contamination.drop_contaminated(nothing, items).columns == nothing.columns
 
