@@ -85,16 +85,30 @@ def extend_calendar(existing: DataFrame, spark: SparkSession, start: date, end:
 
 # ---------------------------------------------------------------- customers
 
-def customer_source(profiles: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One source row per valid customer number, merged from profiles and jobs.
-
-    Profile and job rows match on the exact raw ``user_id``. Among all
-    matches of a number the one kept is the smallest by (profile user id, job
-    user id, name, job title, job level), NULLs last, where name is the
-    profile's name, else the job's. The matches of one raw id are never
-    enumerated: per raw id the best profile name and the best job rows are
-    aggregated separately and combined, so a raw id repeated many times on
-    both sides costs one row per side.
+def _with_cards(p: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add card holders to the profiles of each raw id; a card's name stands in for a profile's missing one."""
+    c = cards.filter(ids.is_valid_key("user_id", ids.USER)).groupBy("user_id").agg(
+        F.min("name").alias("c_min_name"),
+        F.max(F.col("name").isNull()).alias("c_null_name"),
+    ).withColumn("c_uid", F.col("user_id"))
+    no_profile_name = F.coalesce("p_null_name", F.lit(True))
+    return p.join(c, "user_id", "full").select(
+        "user_id", "p_uid", "c_uid",
+        F.least("p_min_name", F.when(no_profile_name, F.col("c_min_name"))).alias("p_min_name"),
+        (no_profile_name & F.coalesce("c_null_name", F.lit(True))).alias("p_null_name"),
+    )
+
+
+def customer_source(profiles: DataFrame, jobs: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+    """One source row per valid customer number, merged from profiles, jobs and card holders.
+
+    Rows match on the exact raw ``user_id``; ``cards`` has ``user_id, name``.
+    Among all matches of a number the one kept is the smallest by (profile
+    user id, job user id, card user id, name, job title, job level), NULLs
+    last, where name is the profile's name, else the card's, else the job's.
+    The matches of one raw id are never enumerated: per raw id the best names
+    and the best job rows are aggregated separately and combined, so a raw id
+    repeated many times on every side costs one row per side.
     """
     valid_p = profiles.filter(ids.is_valid_key("user_id", ids.USER))
     valid_j = jobs.filter(ids.is_valid_key("user_id", ids.USER))
@@ -112,6 +126,7 @@ def customer_source(profiles: DataFrame, jobs: DataFrame) -> DataFrame:
                        *_nl(F.col("job_level"), "l"))).alias("j_ntl"),
     ).withColumn("j_uid", F.col("user_id"))
 
+    p = p.withColumn("c_uid", F.lit(None).cast("string")) if cards is None else _with_cards(p, cards)
     m = p.join(j, "user_id", "full")
 
     def cand(name: Column, title: Column, level: Column) -> Column:
@@ -122,7 +137,7 @@ def customer_source(profiles: DataFrame, jobs: DataFrame) -> DataFrame:
         cand(F.col("p_min_name"), F.col("j_tl.t"), F.col("j_tl.l")),
     )
     from_job_name = F.when(
-        F.col("p_null_name") | F.col("p_uid").isNull(),
+        F.coalesce("p_null_name", F.lit(True)),
         cand(F.col("j_ntl.n"), F.col("j_ntl.t"), F.col("j_ntl.l")),
     )
     only_profile = cand(F.col("p_min_name"), F.lit(None).cast("string"), F.lit(None).cast("string"))
@@ -131,16 +146,16 @@ def customer_source(profiles: DataFrame, jobs: DataFrame) -> DataFrame:
         .otherwise(F.least(from_profile_name, from_job_name))
     )
     per_raw_id = m.select(
-        "p_uid", "j_uid",
+        "p_uid", "j_uid", "c_uid",
         ids.strict_id("user_id", ids.USER).alias("customer_id"),
         best.alias("b"),
     ).select(
-        "p_uid", "j_uid", "customer_id",
+        "p_uid", "j_uid", "c_uid", "customer_id",
         F.col("b.n").alias("name"), F.col("b.t").alias("job_title"), F.col("b.l").alias("job_level"),
     ).filter(F.col("customer_id").isNotNull())
 
     chosen = first_per_key(
-        per_raw_id, ["customer_id"], ["p_uid", "j_uid", "name", "job_title", "job_level"],
+        per_raw_id, ["customer_id"], ["p_uid", "j_uid", "c_uid", "name", "job_title", "job_level"],
         carry=["name", "job_title", "job_level"],
     )
     return chosen.select(
@@ -150,16 +165,17 @@ def customer_source(profiles: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(profiles: DataFrame, jobs: DataFrame, now: datetime) -> DataFrame:
+def dim_customer(profiles: DataFrame, jobs: DataFrame, now: datetime, cards: DataFrame | None = None) -> DataFrame:
     """First load of the customer dimension."""
-    src = customer_source(profiles, jobs)
+    src = customer_source(profiles, jobs, cards)
     keyed = rank_int_key(src, "customer_id", "customer_key")
     return keyed.select("customer_key", "customer_id", "name", "job_title", "job_level", *member_columns(now))
 
 
-def load_customers(existing: DataFrame, profiles: DataFrame, jobs: DataFrame, now: datetime) -> DataFrame:
+def load_customers(existing: DataFrame, profiles: DataFrame, jobs: DataFrame, now: datetime,
+                   cards: DataFrame | None = None) -> DataFrame:
     """Load the customer source into an existing dimension snapshot."""
-    return merge_dimension(existing, customer_source(profiles, jobs), "customer_id", "customer_key",
+    return merge_dimension(existing, customer_source(profiles, jobs, cards), "customer_id", "customer_key",
                            ["name", "job_title", "job_level"], ts(now), new_member_defaults(now))
 
 

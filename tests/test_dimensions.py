@@ -31,6 +31,20 @@ def test_customer_merge_prefers_profile_then_job(spark):
     assert [got[k].customer_key for k in (1, 2, 7)] == [1, 2, 3]
 
 
+def test_card_holders_are_customers(spark):
+    t = make_tables(
+        spark,
+        customer_profiles=[("USER1", None, "Ann", None, None, None), ("USER2", None, None, None, None, None)],
+        customer_jobs=[(0, "USER2", "Job two", "Clerk", "Mid"), (1, "USER3", "Job three", "Chef", "Lead"),
+                       (2, "USER4", "Job four", None, None)],
+    )
+    cards = spark.createDataFrame([(f"USER{i}", f"Card {i}") for i in (1, 2, 3, 5)] + [("USER4", None), ("user6", "Bad"), (None, "Bad")],
+                                  "user_id string, name string")
+    got = dims.dim_customer(t["customer_profiles"], t["customer_jobs"], NOW, cards).orderBy("customer_id").collect()
+    assert [(r.customer_key, r.customer_id, r.name, r.job_title) for r in got] == [
+        (1, 1, "Ann", ""), (2, 2, "Card 2", "Clerk"), (3, 3, "Card 3", "Chef"), (4, 4, "Job four", ""), (5, 5, "Card 5", "")]
+
+
 def test_merchants_seen_on_orders_only(spark):
     t = make_tables(
         spark,
