@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.llm import bpe, contamination, pii, quality_ranking, repeats, simhash, toxicity
+from storeloom.llm import bpe, collocations, contamination, language, pii, quality_ranking, ranked_search, repeats, simhash
+from storeloom.llm import toxicity
 from storeloom.llm import line_dedup as alike_lines
 from storeloom.llm import quality_rules as rules
 from storeloom.llm.texts import in_training_part, sha256_hex
@@ -110,3 +111,21 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id").join(lines, "doc_id", "left").select(
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
         F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the ids."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(docs, ~held_out)
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
