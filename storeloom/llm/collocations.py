@@ -26,8 +26,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from storeloom.llm.groups import first_rows
 from storeloom.operators.materialize import materialize
 
 MIN_USES = 100
@@ -244,15 +244,15 @@ def collocations(docs: DataFrame, top: int = TOP, min_uses: int = MIN_USES) -> D
     by_start = parts.select("lang", F.col("phrase").alias("before"), F.col("n").alias("l"))
     by_end = parts.select("lang", F.col("phrase").alias("after"), F.col("n").alias("r"))
     sizes = counts.where("phrase is null").select("lang", F.col("n").alias("size"))
-    scored = cuts.join(by_start.hint("merge"), ["lang", "before"]).join(by_end.hint("merge"), ["lang", "after"]).join(sizes, "lang")
+    # Sizes come first: if the last join were on the language, Spark would leave each language in one task.
+    scored = cuts.join(sizes, "lang").join(by_start.hint("merge"), ["lang", "before"]).join(by_end.hint("merge"), ["lang", "after"])
     weakest = scored.groupBy("lang", "phrase", "a").agg(
         F.min(F.struct(association(F.col("a"), F.col("l"), F.col("r"), F.col("size")).alias("score"), "cut", "l", "r", "size")).alias("w"))
     one_more = cuts.where(cut == words - 1).select("lang", F.col("before").alias("phrase"), "a").unionAll(
         cuts.where("cut = 1").select("lang", "after", "a")).groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (
+    kept = (
         weakest.join(one_more, ["lang", "phrase"], "left").where("longer is null or longer < a")
         .select("lang", "phrase", "a", "w.l", "w.r", F.col("w.size").alias("n"), "w.score")
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-        .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )
+    return first_rows(kept, "lang", (F.desc("score"), F.desc("a"), F.asc("phrase")), top, spread=("phrase",)).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -1,9 +1,26 @@
-"""Dealing rows that must be compared within groups to tasks of bounded size."""
+"""Dealing the rows of large groups to tasks of bounded size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+# Parts that a group is dealt to before its first rows are merged.
+LISTS = 256
+
+
+def first_rows(frame: DataFrame, by: str, order: Sequence[Column], n: int, spread: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows of each ``by`` with their ``rank``, from 1.
+
+    A group is dealt to ``LISTS`` parts by a hash of the ``spread`` columns;
+    only the first rows of each part meet in one task.
+    """
+    part = F.pmod(F.xxhash64(*spread), F.lit(LISTS))
+    some = frame.withColumn("rank", F.row_number().over(Window.partitionBy(by, part).orderBy(*order))).where(F.col("rank") <= n)
+    return some.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= n)
 
 
 def in_parts(keyed: DataFrame, member: str, group_rows: int) -> DataFrame:

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
+from storeloom.llm.groups import first_rows
 from storeloom.llm.texts import map_values
 
 FIT_ROWS = 2_000
@@ -128,12 +128,10 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def samples(docs: DataFrame, usable: Column, fit_rows: int) -> DataFrame:
     """At most ``fit_rows`` different texts of each language: ``lang, text``."""
-    in_turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where(usable & F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string").alias("lang"))
-        .where(F.col("doc_id").isNotNull()).withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= fit_rows)
-        .select("doc_id", "lang").distinct()
-    )
+    known = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("lang").cast("string").alias("lang"))
+    chosen = first_rows(known, "lang", (F.xxhash64("doc_id"), F.asc("doc_id")), fit_rows, spread=("doc_id",)).select(
+        "doc_id", "lang").distinct()
     texts = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").join(chosen, ["doc_id", "lang"])
     # One text for each id, and each text once, so that copies teach no more than one.
     return texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("lang", "text").distinct()

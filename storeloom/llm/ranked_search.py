@@ -25,8 +25,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from storeloom.llm.groups import first_rows
 from storeloom.operators.materialize import materialize
 
 TOP = 10
@@ -35,8 +35,6 @@ ITEMS_AT_ONCE = 256
 CHARS_AT_ONCE = 1 << 17
 TILE_DOCS, TILE_TERMS = 512, 2_048
 DIGIT_BITS = 22
-# Lists that the best documents of an item are merged into before the last merge.
-LISTS = 64
 
 # Upper case to lower case, all other ASCII but letters and digits to a space; other bytes stay.
 _TO_TERMS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
@@ -195,21 +193,11 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
         counted = materialize(count_terms(docs, block.vocabulary), "term-counts")
         lists = _rank_block(counted, block, top)
         places = spark.createDataFrame(list(enumerate(block.ids)), f"item long, item_id {id_type}")
-        found.append(materialize(_merge(lists, top).join(F.broadcast(places), "item"), "ranks"))
+        best = first_rows(lists, "item", (F.desc("score"), F.asc("doc_id")), top, spread=("doc_id",))
+        found.append(materialize(best.join(F.broadcast(places), "item"), "ranks"))
     if not found:
         return spark.createDataFrame([], f"item_id {id_type}, rank int, doc_id long, score long")
     ranked = found[0]
     for more in found[1:]:
         ranked = ranked.unionByName(more)
     return ranked.select("item_id", "rank", "doc_id", "score")
-
-
-def _merge(lists: DataFrame, top: int) -> DataFrame:
-    """Merge the lists of all tasks in two steps, so that no task gets all of an item's."""
-    order = (F.desc("score"), F.asc("doc_id"))
-    some = Window.partitionBy("item", F.pmod(F.xxhash64("doc_id"), F.lit(LISTS))).orderBy(*order)
-    last = Window.partitionBy("item").orderBy(*order)
-    return (
-        lists.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= top)
-        .withColumn("rank", F.row_number().over(last)).where(F.col("rank") <= top)
-    )
