@@ -7,8 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloom.plans import facts, roas
+from storeloom.operators.materialize import materialize
+from storeloom.plans import facts, mart_views, roas, warehouse_load
 from storeloom.settings import RunSettings
+from storeloom.sinks.tables import Warehouse
 from storeloom.sources.departments import DepartmentTables, read_departments
 
 
@@ -42,9 +44,10 @@ class JobContext:
 
     @cached_property
     def star(self) -> facts.Star:
+        """The six dimensions, each written once so that no later step plans or computes it again."""
         s = facts.build_star(self.spark, self.tables, self.settings)
-        return facts.Star(*(self._keep(d) for d in (s.calendar, s.customer, s.product, s.merchant, s.staff,
-                                                     s.campaign)))
+        return facts.Star(*(self._keep(materialize(d, "dimension")) for d in (
+            s.calendar, s.customer, s.product, s.merchant, s.staff, s.campaign)))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -63,6 +66,18 @@ class JobContext:
     def campaign_cost(self) -> DataFrame:
         return self._keep(facts.fact_campaign_cost(self.costed_campaigns, self.settings.as_of, self.settings.now))
 
+    def store_mart_tables(self, warehouse: Warehouse) -> None:
+        """Store every table that the marts read."""
+        for name, table in self.warehouse_tables().items():
+            warehouse.replace(name, table)
+        warehouse_load.store_campaign_facts(self.tables, self.star, self.settings, warehouse)
+
+    def mart(self, name: str) -> DataFrame:
+        """Publish one mart as a view over stored tables and return it."""
+        warehouse = Warehouse(self.spark)
+        self.store_mart_tables(warehouse)
+        return mart_views.publish_view(warehouse, name, self.settings.calendar_start)
+
     def warehouse_tables(self) -> dict[str, DataFrame]:
         s = self.star
         return {

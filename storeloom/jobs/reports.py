@@ -148,22 +148,17 @@ def fact_campaign_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Wide BI table of every order with its date parts and members."""
-    c = context(spark, root)
-    s = c.star
-    return marts.orders_with_dimensions(c.fact_orders, s.calendar, s.customer, s.product, s.merchant, s.staff,
-                                        s.campaign)
+    return context(spark, root).mart("orders_with_dimensions")
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, orders and customers per job level with shares."""
-    c = context(spark, root)
-    return marts.customer_segments(c.fact_orders, c.star.customer)
+    return context(spark, root).mart("customer_segments")
 
 
 def merchant_performance(spark: SparkSession, root: str) -> DataFrame:
     """Orders, customers, revenue and on-time delivery per merchant name."""
-    c = context(spark, root)
-    return marts.merchant_performance(c.fact_orders, c.star.merchant)
+    return context(spark, root).mart("merchant_performance")
 
 
 def approx_merchant_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -193,56 +188,45 @@ def daily_sales_gross(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily dashboard with campaign measures."""
-    c = context(spark, root)
-    return marts.dashboard_summary(c.fact_orders, c.star.calendar, c.campaign_performance)
+    return context(spark, root).mart("dashboard_summary")
 
 
 # ------------------------------------------------------------ ROAS marts
 
 
-def _effectiveness(c) -> DataFrame:
-    return roas.campaign_effectiveness(c.campaign_performance, c.costed_campaigns, c.fact_orders, c.campaign_cost)
-
-
-def _monthly(c) -> DataFrame:
-    return roas.monthly_roas(c.fact_orders, c.campaign_performance, c.costed_campaigns, c.star.calendar)
-
-
 def campaign_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: orders, offers used, revenue, ROAS, profit and margin."""
-    return _effectiveness(context(spark, root))
+    return context(spark, root).mart("campaign_effectiveness")
 
 
 def campaign_roas(spark: SparkSession, root: str) -> DataFrame:
     """Campaign ROAS rated on the unrounded ratio, cost joined by name."""
-    c = context(spark, root)
-    return roas.campaign_roas(_effectiveness(c), c.costed_campaigns)
+    return context(spark, root).mart("campaign_roas")
 
 
 def campaign_profitability(spark: SparkSession, root: str) -> DataFrame:
     """Costed campaigns rated on rounded ROAS and on margin."""
-    return roas.campaign_profitability(_effectiveness(context(spark, root)))
+    return context(spark, root).mart("campaign_profitability")
 
 
 def monthly_roas_basic(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue and ROAS per costed campaign."""
-    c = context(spark, root)
-    return roas.monthly_roas_basic(c.fact_orders, c.campaign_performance, c.costed_campaigns, c.star.calendar)
+    return context(spark, root).mart("monthly_roas_basic")
 
 
 def monthly_roas(spark: SparkSession, root: str) -> DataFrame:
     """Monthly ROAS with conversion rate, profit, quarter and year."""
-    return _monthly(context(spark, root))
+    return context(spark, root).mart("monthly_roas")
 
 
 def roas_trends(spark: SparkSession, root: str) -> DataFrame:
     """Rolling mean, month-on-month change and level of monthly ROAS."""
-    return roas.roas_trends(_monthly(context(spark, root)))
+    return context(spark, root).mart("roas_trends")
 
 
 def campaign_roas_stats(spark: SparkSession, root: str) -> DataFrame:
     """ROAS statistics and ratings per campaign across its months."""
-    return roas.campaign_roas_stats(_monthly(context(spark, root)))
+    return context(spark, root).mart("campaign_roas_stats")
 
 
 def roas_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -33,11 +33,11 @@ def manual_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, publish every mart, store daily sales; rows per mart."""
+    """Store the tables behind the marts, publish every mart, store daily sales; rows per mart."""
     c = context(spark, root)
     w = Warehouse(spark)
-    tables = warehouse_load.build_warehouse(spark, c.tables, c.settings, w)
-    return warehouse_load.publish_marts(warehouse_load.mart_frames(tables, c.tables, c.settings), w)
+    c.store_mart_tables(w)
+    return warehouse_load.publish_marts(w, c.settings)
 
 
 def rerun_idempotence(spark: SparkSession, root: str) -> DataFrame:

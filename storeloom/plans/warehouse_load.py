@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from storeloom.operators.merge import changed, merge_dimension
 from storeloom.operators.merge import upsert_changed
 from storeloom.plans import dimensions as dims
-from storeloom.plans import facts, marts, quality, roas, staging
+from storeloom.plans import facts, mart_views, marts, quality, roas, staging
 from storeloom.settings import RunSettings
 from storeloom.sinks.tables import Warehouse
 
@@ -72,7 +72,8 @@ def load_dimensions(spark: SparkSession, staged: Mapping[str, DataFrame], settin
         "dim_product": lambda: dims.dim_product(staged["product_catalog"], now),
         "dim_merchant": lambda: dims.dim_merchant(staged["order_assignments"], staged["merchant_registry"], now),
         "dim_staff": lambda: dims.dim_staff(staged["staff_roster"], now),
-        "dim_campaign": lambda: dims.dim_campaign(staged["campaign_touches"], staged["campaign_catalog"], now),
+        "dim_campaign": lambda: roas.assign_campaign_costs(
+            dims.dim_campaign(staged["campaign_touches"], staged["campaign_catalog"], now), now),
     }
     stored = {}
     for name, build in built.items():
@@ -139,37 +140,17 @@ MART_NAMES = (
 MATERIALIZED_MARTS = ("daily_sales",)
 
 
-def mart_frames(tables: Mapping[str, DataFrame], department: Mapping[str, DataFrame],
-                settings: RunSettings) -> dict[str, DataFrame]:
-    """Every sales and ROAS mart as a lazy DataFrame over stored tables."""
-    fact, cal = tables["fact_orders"], tables["dim_date"]
-    costed = roas.assign_campaign_costs(tables["dim_campaign"], settings.now)
-    star = facts.Star(cal, tables["dim_customer"], tables["dim_product"], tables["dim_merchant"],
-                      tables["dim_staff"], tables["dim_campaign"])
-    perf = facts.fact_campaign_performance(department["campaign_touches"], star, settings.now)
-    cost = facts.fact_campaign_cost(costed, settings.as_of, settings.now)
-    eff = roas.campaign_effectiveness(perf, costed, fact, cost)
-    monthly = roas.monthly_roas(fact, perf, costed, cal)
-    return {
-        "orders_with_dimensions": marts.orders_with_dimensions(fact, cal, star.customer, star.product,
-                                                               star.merchant, star.staff, star.campaign),
-        "customer_segments": marts.customer_segments(fact, star.customer),
-        "merchant_performance": marts.merchant_performance(fact, star.merchant),
-        "daily_sales": marts.daily_sales(fact, cal),
-        "daily_sales_gross": marts.daily_sales_gross(fact, cal, settings.calendar_start),
-        "dashboard_summary": marts.dashboard_summary(fact, cal, perf),
-        "campaign_effectiveness": eff,
-        "campaign_roas": roas.campaign_roas(eff, costed),
-        "campaign_profitability": roas.campaign_profitability(eff),
-        "monthly_roas_basic": roas.monthly_roas_basic(fact, perf, costed, cal),
-        "monthly_roas": monthly,
-        "roas_trends": roas.roas_trends(monthly),
-        "campaign_roas_stats": roas.campaign_roas_stats(monthly),
-    }
+def store_campaign_facts(department: Mapping[str, DataFrame], star: facts.Star, settings: RunSettings,
+                         warehouse: Warehouse) -> None:
+    """Store what the campaign marts read besides the order fact: costs per campaign and both campaign facts."""
+    costed = warehouse.replace("dim_campaign", roas.assign_campaign_costs(star.campaign, settings.now))
+    warehouse.replace("fact_campaign_performance",
+                      facts.fact_campaign_performance(department["campaign_touches"], star, settings.now))
+    warehouse.replace("fact_campaign_cost", facts.fact_campaign_cost(costed, settings.as_of, settings.now))
 
 
-def publish_marts(frames: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Register each mart as a view; store the daily sales mart.
+def publish_marts(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
+    """Publish every mart over the stored tables: daily sales stored, all others as views.
 
     Returns ``(mart_name, materialized, row_count)`` per mart, counting what
     each published mart returns now.
@@ -177,9 +158,9 @@ def publish_marts(frames: Mapping[str, DataFrame], warehouse: Warehouse) -> Data
     counts = []
     for name in MART_NAMES:
         if name in MATERIALIZED_MARTS:
-            published = warehouse.replace(name, frames[name])
+            published = refresh_daily_sales(warehouse)
         else:
-            published = warehouse.publish_view(name, frames[name])
+            published = mart_views.publish_view(warehouse, name, settings.calendar_start)
         counts.append(quality.row_count(published, name).select(
             F.col("table_name").alias("mart_name"), F.lit(name in MATERIALIZED_MARTS).alias("materialized"),
             "row_count"))

@@ -77,12 +77,14 @@ class Warehouse:
         df.select(self.spark.table(version).columns).write.insertInto(version)
         return self.table(name)
 
-    def publish_view(self, name: str, df: DataFrame) -> DataFrame:
-        """Register ``df`` as a session view evaluated on every read."""
-        if not _NAME.match(name):
-            raise ValueError(f"bad view name {name!r}")
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Publish a query over table names as a catalog view, evaluated on every read.
+
+        The names are looked up again at each read, so the view follows every
+        later replacement of its tables, in this session and in others.
+        """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
