@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storeloom.operators.materialize import materialize
-from storeloom.plans import facts, mart_views, roas, warehouse_load
+from storeloom.operators.together import run_together
+from storeloom.plans import facts, mart_views, roas
 from storeloom.settings import RunSettings
 from storeloom.sinks.tables import Warehouse
 from storeloom.sources.departments import DepartmentTables, read_departments
@@ -46,8 +48,8 @@ class JobContext:
     def star(self) -> facts.Star:
         """The six dimensions, each written once so that no later step plans or computes it again."""
         s = facts.build_star(self.spark, self.tables, self.settings)
-        return facts.Star(*(self._keep(materialize(d, "dimension")) for d in (
-            s.calendar, s.customer, s.product, s.merchant, s.staff, s.campaign)))
+        built = (s.calendar, s.customer, s.product, s.merchant, s.staff, s.campaign)
+        return facts.Star(*map(self._keep, run_together([partial(materialize, d, "dimension") for d in built])))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -66,16 +68,20 @@ class JobContext:
     def campaign_cost(self) -> DataFrame:
         return self._keep(facts.fact_campaign_cost(self.costed_campaigns, self.settings.as_of, self.settings.now))
 
-    def store_mart_tables(self, warehouse: Warehouse) -> None:
-        """Store every table that the marts read."""
-        for name, table in self.warehouse_tables().items():
-            warehouse.replace(name, table)
-        warehouse_load.store_campaign_facts(self.tables, self.star, self.settings, warehouse)
+    def store_mart_tables(self, warehouse: Warehouse, names: Sequence[str] = mart_views.TABLES) -> None:
+        """Store the tables that marts read."""
+        plain = self.warehouse_tables()
+        campaigns = {
+            "dim_campaign": lambda: self.costed_campaigns, "fact_campaign_performance": lambda: self.campaign_performance,
+            "fact_campaign_cost": lambda: self.campaign_cost,
+        }
+        tables = {name: campaigns[name]() if name in campaigns else plain[name] for name in names}
+        run_together([partial(warehouse.replace, name, table) for name, table in tables.items()])
 
     def mart(self, name: str) -> DataFrame:
         """Publish one mart as a view over stored tables and return it."""
         warehouse = Warehouse(self.spark)
-        self.store_mart_tables(warehouse)
+        self.store_mart_tables(warehouse, mart_views.tables_read(name))
         return mart_views.publish_view(warehouse, name, self.settings.calendar_start)
 
     def warehouse_tables(self) -> dict[str, DataFrame]:

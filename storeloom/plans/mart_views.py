@@ -259,6 +259,15 @@ READS_VIEW = {
     "campaign_roas_stats": "monthly_roas",
 }
 
+TABLES = ("dim_date", "dim_customer", "dim_product", "dim_merchant", "dim_staff", "dim_campaign", "fact_orders",
+          "fact_campaign_performance", "fact_campaign_cost")
+
+
+def tables_read(name: str) -> list[str]:
+    """The warehouse tables behind one mart, those of a view that it reads included."""
+    query = MART_VIEWS[name] + MART_VIEWS.get(READS_VIEW.get(name, ""), "")
+    return [table for table in TABLES if f"$db.{table} " in query]
+
 
 def view_query(name: str, database: str, since: date) -> str:
     """The query of one mart's view over the tables of ``database``."""

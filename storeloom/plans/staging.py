@@ -116,19 +116,21 @@ def staging_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("storeloom.staging.buckets", spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def ingest_staging(tables: Mapping[str, DataFrame], warehouse: Warehouse, now: datetime) -> DataFrame:
+def ingest_staging(tables: Mapping[str, DataFrame], warehouse: Warehouse, now: datetime,
+                   delivery: str | None = None) -> DataFrame:
     """Replace each staging table with its department table, typed and stamped.
 
-    Order-keyed tables are bucketed on ``order_id``. Returns
-    ``(source_table, rows_read, rows_loaded)`` per table, counting the raw
-    table and the stored staging table.
+    With a ``delivery`` name, further deliveries can be appended. Order-keyed
+    tables are bucketed on ``order_id``. Returns ``(source_table, rows_read,
+    rows_loaded)`` per table, counting the raw table and the stored staging
+    table.
     """
     frames = []
     buckets = staging_buckets(warehouse.spark)
     for name in DEPARTMENT_TABLES:
         raw = tables[name]
         bucket_by = (buckets, "order_id") if name in ORDER_KEYED else None
-        stored = warehouse.replace(staging_name(name), conform_schema(raw, STAGING_SCHEMAS[name], now), bucket_by)
+        stored = warehouse.replace(staging_name(name), conform_schema(raw, STAGING_SCHEMAS[name], now), bucket_by, delivery)
         read = raw.agg(F.count(F.lit(1)).cast("bigint").alias("rows_read"))
         loaded = stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
         from storeloom.operators.grouping import with_scalars

@@ -140,15 +140,6 @@ MART_NAMES = (
 MATERIALIZED_MARTS = ("daily_sales",)
 
 
-def store_campaign_facts(department: Mapping[str, DataFrame], star: facts.Star, settings: RunSettings,
-                         warehouse: Warehouse) -> None:
-    """Store what the campaign marts read besides the order fact: costs per campaign and both campaign facts."""
-    costed = warehouse.replace("dim_campaign", roas.assign_campaign_costs(star.campaign, settings.now))
-    warehouse.replace("fact_campaign_performance",
-                      facts.fact_campaign_performance(department["campaign_touches"], star, settings.now))
-    warehouse.replace("fact_campaign_cost", facts.fact_campaign_cost(costed, settings.as_of, settings.now))
-
-
 def publish_marts(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     """Publish every mart over the stored tables: daily sales stored, all others as views.
 
@@ -192,11 +183,11 @@ def reload_dimensions(spark: SparkSession, staged: Mapping[str, DataFrame], sett
         "dim_staff": merge_dimension(existing["dim_staff"], dims.staff_source(staged["staff_roster"]),
                                      "staff_id", "staff_key", ["staff_name"], ts_now,
                                      dims.new_member_defaults(now)),
-        "dim_campaign": merge_dimension(existing["dim_campaign"],
-                                        dims.campaign_source(staged["campaign_touches"], staged["campaign_catalog"]),
-                                        "campaign_id", "campaign_key",
-                                        ["campaign_name", "campaign_description", "discount"], ts_now,
-                                        dims.new_member_defaults(now, campaign_type=dims.CAMPAIGN_TYPE)),
+        "dim_campaign": roas.assign_campaign_costs(
+            merge_dimension(existing["dim_campaign"],
+                            dims.campaign_source(staged["campaign_touches"], staged["campaign_catalog"]),
+                            "campaign_id", "campaign_key", ["campaign_name", "campaign_description", "discount"], ts_now,
+                            dims.new_member_defaults(now, campaign_type=dims.CAMPAIGN_TYPE)), now),
     }
 
 
