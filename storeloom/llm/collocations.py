@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeloom.llm.groups import first_rows
+from storeloom.llm.key_table import KeyTable
 from storeloom.operators.materialize import materialize
 
 MIN_USES = 100
@@ -36,8 +37,6 @@ TOP = 2_000
 NO_LANGUAGE = "und"
 # Bytes of text counted together in a task.
 BYTES_AT_ONCE = 1 << 24
-# Bits of the tables of frequent words and pairs: so many for each entry, at most 32 MB in all.
-BITS_PER_KEY, MAX_BITS = 32, 1 << 28
 
 # Upper case to lower case, marks that end a piece to line feeds, tabs to spaces.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c for c in range(256))
@@ -80,36 +79,6 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-class KeyTable:
-    """A bit table of keys; ``has`` is never false for a key in it and rarely true for another."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> KeyTable:
-        """Build the table from one column of 64-bit keys. At most ``MAX_BITS`` bits reach the driver."""
-        size = 1 << 16
-        while size < min(MAX_BITS, BITS_PER_KEY * keys.count()):
-            size *= 2
-        key = F.col(keys.columns[0])
-        slots = F.array(key.bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned(key, 32).bitwiseAND(F.lit(size - 1)))
-        rows = (
-            keys.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
-        )
-        bits = np.zeros(size // 64, np.int64)
-        bits[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64)
-        return cls(bits.view(np.uint64))
-
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        size = np.uint64(len(self.bits) * 64 - 1)
-        found = np.ones(len(keys), bool)
-        for slot in (keys & size, (keys >> np.uint64(32)) & size):
-            found &= (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-        return found
-
-
 def _parts(data: bytes) -> Iterator[bytes]:
     """Cut a long text between pieces."""
     start = 0

@@ -23,15 +23,17 @@ def first_rows(frame: DataFrame, by: str, order: Sequence[Column], n: int, sprea
     return some.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= n)
 
 
-def in_parts(keyed: DataFrame, member: str, group_rows: int) -> DataFrame:
+def in_parts(keyed: DataFrame, member: str, group_size: int, size: Column | None = None) -> DataFrame:
     """Add ``part`` so that any two rows of one ``key`` meet under some (key, part).
 
-    A group of up to ``group_rows`` rows is one part. A larger one is cut
-    into pieces by a hash of ``member``, and each pair of pieces is a part,
-    so no part holds much more than twice ``group_rows``.
+    A group of up to ``group_size`` rows, or of that total ``size``, is one
+    part. A larger one is cut into pieces by a hash of ``member``, and each
+    pair of pieces is a part, so no part holds much more than twice
+    ``group_size``.
     """
-    large = keyed.groupBy("key").count().where(F.col("count") > group_rows)
-    pieces = F.coalesce(F.ceil(F.col("count") / group_rows).cast("int"), F.lit(1))
+    total = F.count("*") if size is None else F.sum(size)
+    large = keyed.groupBy("key").agg(total.alias("total")).where(F.col("total") > group_size)
+    pieces = F.coalesce(F.ceil(F.col("total") / group_size).cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64(member, F.lit(1)), F.col("pieces")).cast("int")
     return (
         keyed.join(large, "key", "left").withColumn("pieces", pieces).withColumn("own", own)

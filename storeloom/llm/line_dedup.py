@@ -9,7 +9,8 @@ line stays (smallest ``doc_id``, then place in the text).
 A signature takes one hash for each shingle: hashes are dealt to bins, each
 bin keeps its smallest, and an empty bin borrows from the next. Twenty bands
 of five bins meet with a probability of over 99.9 % from a similarity of 0.8
-on. Buckets with the same members are compared once.
+on. Buckets with the same members are compared once, and those of the later
+bands only if the first bands have not connected all their lines already.
 """
 
 from __future__ import annotations
@@ -20,24 +21,26 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from storeloom.llm.components import connected_components
 from storeloom.llm.groups import in_parts
+from storeloom.llm.key_table import KeyTable
 from storeloom.llm.texts import map_values
 from storeloom.operators.materialize import materialize
 
 SHINGLE = 6
 BANDS, ROWS = 20, 5
 BINS = BANDS * ROWS
+FIRST_BANDS = 5
 SIMILARITY = 0.8
-# Characters among which equal lines are signed once, characters signed together, lines compared in one part.
+# Characters among which equal lines are signed once, signed together, and compared in one part.
 CHARS_AT_ONCE = 1 << 21
 CHARS_IN_CACHE = 1 << 15
-GROUP_ROWS = 5_000
+GROUP_CHARS = 1 << 21
 SHINGLES_AT_ONCE = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -195,28 +198,65 @@ def _link(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Lines that share a band with another: ``key, line``, equal buckets only once."""
-    bucket = Window.partitionBy("band")
+    """Lines that share a band with another: ``key, line, late``, equal buckets only once.
+
+    ``late`` buckets come from none of the first bands.
+    """
+    bucket = Window.partitionBy("value")
+    # The lowest bit of a band's key tells whether it is one of the first.
+    late = F.when(F.col("band") < FIRST_BANDS, 0).otherwise(1).cast("long")
     shared = (
-        lines.where("size(bands) > 0").select("line", F.explode("bands").alias("band"))
-        .select("line", F.min("line").over(bucket).alias("low"), F.max("line").over(bucket).alias("high"),
-                F.count("*").over(bucket).alias("n"), F.bit_xor("line").over(bucket).alias("all"))
+        lines.where("size(bands) > 0").select("line", F.posexplode("bands").alias("band", "value"))
+        .select("line", F.shiftleft("value", 1).bitwiseOR(late).alias("value"))
+        .select("line", F.col("value").bitwiseAND(F.lit(1)).alias("late"), F.min("line").over(bucket).alias("low"),
+                F.max("line").over(bucket).alias("high"), F.count("*").over(bucket).alias("n"),
+                F.bit_xor("line").over(bucket).alias("all"))
         .where("low != high")
     )
-    return shared.select(F.xxhash64("low", "high", "n", "all").alias("key"), "line").distinct()
-
-
-def _texts_of(lines: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The text of every wanted line: ``line, text``."""
-    places = (
-        lines.where("size(bands) > 0").join(wanted, "line", "left_semi")
-        .groupBy("line").agg(F.min(F.struct("text_key", "line_no")).alias("p"))
-        .groupBy("p.text_key").agg(F.collect_list(F.struct("line", "p.line_no")).alias("places"))
-    )
-    return (
-        texts.join(places, "text_key").select(F.split("text", "\n").alias("all"), "places")
-        .select("all", F.explode("places").alias("p")).select("p.line", F.get("all", F.col("p.line_no")).alias("text"))
-    )
+    return shared.groupBy(F.xxhash64("low", "high", "n", "all").alias("key"), "line").agg((F.min("late") == 1).alias("late"))
+
+
+def _unconnected(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The candidates of buckets whose lines are not all in one group yet."""
+    named = candidates.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
+        "line_group", F.coalesce("component", "line"))
+    several = named.groupBy("key").agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low != high")
+    return candidates.join(several.select("key"), "key", "left_semi")
+
+
+def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of every wanted line: ``line, text, chars``."""
+    table = KeyTable.of(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, str] = {}
+        chars = 0
+        for batch in batches:
+            for text in batch.column(0):
+                lines = [line for _, line in split_lines(text.as_py())]
+                names = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)) ^ np.uint64(1 << 63)
+                for at in np.flatnonzero(table.has(names)):
+                    found[int(names[at].view(np.int64))] = lines[at]
+                    chars += len(lines[at])
+                if chars >= CHARS_AT_ONCE:
+                    yield named(found)
+                    found, chars = {}, 0
+        yield named(found)
+
+    def named(found: dict[int, str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())],
+                                          names=["line", "text"])
+
+    return texts.select("text").mapInArrow(run, "line long, text string").join(
+        wanted, "line", "left_semi").dropDuplicates(["line"]).withColumn("chars", F.length("text"))
+
+
+def _links_in(candidates: DataFrame, line_texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between the alike lines of each bucket."""
+    sized = candidates.select("key", "line").join(line_texts.select("line", "chars"), "line")
+    compared = in_parts(sized, "line", GROUP_CHARS, F.col("chars")).join(line_texts, "line")
+    ordered = compared.select("key", "part", "line", "text").repartition("key", "part").sortWithinPartitions("key", "part", "line")
+    return ordered.mapInArrow(lambda b: _link(b, similarity), "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -224,48 +264,65 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     ``text_key`` is ``xxhash64(doc_id, text)``. All but the first line of a
     group of alike lines are ``repeated``. Lines of white space are left out
-    and never count as repeated; null and empty texts have no lines. Of equal
-    rows, the lines of one stay. Null ids come first. Other columns play no
-    part.
+    and never count as repeated; null and empty texts have no lines. Equal
+    rows give equal rows here; :func:`repeated_in_rows` tells them apart. Null
+    ids come first. A very long text or line is handled like any other. Other
+    columns play no part.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = materialize(texts.mapInArrow(_sign, _LINES), "lines")
     candidates = materialize(_candidates(lines), "alike-lines")
-    compared = in_parts(candidates, "line", GROUP_ROWS).join(
-        _texts_of(lines, candidates.select("line").distinct(), texts), "line")
-    ordered = compared.select("key", "part", "line", "text").repartition("key", "part").sortWithinPartitions("key", "part", "line")
-    groups = connected_components(ordered.mapInArrow(lambda b: _link(b, similarity), "a long, b long"))
+    line_texts = materialize(_texts_of(candidates.select("line").distinct(), texts), "line-texts")
+    groups = connected_components(_links_in(candidates.where("not late"), line_texts, similarity))
+    later = _links_in(materialize(_unconnected(candidates.where("late"), groups), "unconnected-lines"), line_texts, similarity)
+    groups = connected_components(groups.unionAll(later))
     named = lines.select("line", "text_key", "doc_id", "line_no").join(
         groups.withColumnRenamed("node", "line"), "line", "left").select(
         F.coalesce("component", "line").alias("line_group"), "text_key", "doc_id", "line_no")
     place = F.struct("doc_id", "text_key", "line_no")
-    first = named.groupBy("line_group").agg(F.min(place).alias("first"))
-    return named.join(first, "line_group").select("text_key", "doc_id", "line_no", (place != F.col("first")).alias("repeated"))
+    # Stored before the join: Spark splits a large group only if the join doesn't follow its own aggregation.
+    first = materialize(named.groupBy("line_group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                        .where("first != last").select("line_group", "first"), "first-lines")
+    return named.join(first, "line_group", "left").select(
+        "text_key", "doc_id", "line_no", F.coalesce(place != F.col("first"), F.lit(False)).alias("repeated"))
+
+
+def repeated_in_rows(docs: DataFrame, row: Column, similarity: float = SIMILARITY) -> DataFrame:
+    """Return one row per row of ``docs``: ``row``, ``n_lines`` and the numbers of its ``repeated`` lines.
+
+    Of rows with the same id and text, all lines of all but one are repeated.
+    """
+    lines = repeated_lines(docs, similarity).groupBy("text_key").agg(
+        F.collect_set("line_no").alias("all"), F.collect_set(F.when(F.col("repeated"), F.col("line_no"))).alias("some"))
+    keyed = docs.select(row.alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
+    equal = materialize(keyed.groupBy("text_key").count().where("count > 1").select("text_key"), "equal-rows")
+    in_turn = F.row_number().over(Window.partitionBy("text_key").orderBy("text_key"))
+    rows = keyed.join(equal, "text_key", "left_anti").withColumn("turn", F.lit(1)).unionAll(
+        keyed.join(equal, "text_key", "left_semi").withColumn("turn", in_turn))
+    none = F.array().cast("array<int>")
+    return rows.join(lines, "text_key", "left").select(
+        "row", F.coalesce(F.size("all"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.when(F.col("turn") == 1, F.col("some")).otherwise(F.col("all")), none).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Return ``docs`` with the repeated lines taken out of ``text``; all rows and columns stay.
 
-    A text without repeated lines is unchanged, a null text stays null.
+    A text without repeated lines is unchanged, a null text stays null. Of
+    equal rows one keeps its lines.
     """
-    gone = (
-        repeated_lines(docs, similarity).where("repeated").groupBy("text_key")
-        .agg(F.collect_set("line_no").alias("gone"))
-    )
-
     def remove():
         def work(value):
-            if not value["gone"]:
+            if not value["repeated"]:
                 return (value["text"],)
-            numbers = set(value["gone"])
+            numbers = set(value["repeated"])
             return ("\n".join(line for i, line in enumerate(value["text"].split("\n")) if i not in numbers),)
 
         return work
 
-    whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
     others = [c for c in docs.columns if c != "text"]
-    joined = whole.join(gone, "text_key", "left").select(
+    joined = repeated_in_rows(docs, F.struct("*"), similarity).select(
         F.struct(*(F.col("row")[c].alias(c) for c in others)).alias("others"),
-        F.struct(F.col("row.text").alias("text"), "gone").alias("value"))
+        F.struct(F.col("row.text").alias("text"), "repeated").alias("value"))
     cleaned = map_values(joined, ("others",), F.col("value"), remove, [T.StructField("text", T.StringType())])
     return cleaned.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))

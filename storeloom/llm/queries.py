@@ -105,12 +105,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every document, and which of them repeat a line that stays elsewhere."""
     docs = _table(spark, root, "documents")
-    lines = alike_lines.repeated_lines(docs).groupBy("doc_id").agg(
-        F.count("*").alias("n_lines"), F.count_if("repeated").alias("n_repeated"),
-        F.array_sort(F.collect_set(F.when(F.col("repeated"), F.col("line_no")))).alias("repeated_lines"))
-    return docs.select("doc_id").join(lines, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
-        F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))
+    return alike_lines.repeated_in_rows(docs, F.col("doc_id")).select(
+        F.col("row").alias("doc_id"), F.col("n_lines").cast("long").alias("n_lines"),
+        F.size("repeated").cast("long").alias("n_repeated"), F.array_sort("repeated").alias("repeated_lines"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -199,6 +199,30 @@ def test_alike_lines(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).columns == nothing.columns
 
 
+def test_alike_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    base = [" ".join(_words(rng, rng.randint(1, 12))) for _ in range(30)]
+    edited = [line[:i] + rng.choice("xyz") + line[i + 1:] for line in base for i in [rng.randrange(len(line))]]
+    texts = ["\n".join(rng.choice(base + edited + ["", " "]) for _ in range(rng.randint(0, 9))) for _ in range(40)]
+    # Repeated rows, and one id with two texts.
+    made = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (3, texts[3]), (4, texts[5] + "\nonly here, and nowhere else at all"), (None, texts[6])]
+    lines = [(-1 if doc is None else doc, row, n, line, {p[i:i + 6] for p in [line.ljust(6, "\0")] for i in range(len(p) - 5)})
+             for row, (doc, text) in enumerate(made) for n, line in enumerate(text.split("\n")) if line.strip()]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if len(a[4] & b[4]) >= 0.8 * len(a[4] | b[4]) and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    table = spark.createDataFrame(made, "doc_id long, text string").repartition(5)
+    got = line_dedup.repeated_in_rows(table, F.col("doc_id")).collect()
+    assert len(got) == len(made) and sum(r.n_lines for r in got) == len(lines)
+    # One line of each group stays.
+    assert sum(r.n_lines - len(r.repeated) for r in got) == len(set(group))
+    kept = [line for r in line_dedup.drop_repeated_lines(table).collect() for line in r.text.split("\n") if line.strip()]
+    names = {line[3]: g for line, g in zip(lines, group)}
+    assert sorted(names[line] for line in kept) == sorted(set(group))
+
+
 def test_lines_just_alike_enough_share_a_band():
     rng = np.random.default_rng(1)
     lines = ["".join(map(chr, rng.integers(97, 123, 1000))) for _ in range(2000)]
