@@ -36,7 +36,6 @@ MIN_Z = 4.0
 MIN_ODDS = 1.0
 # Passages expected less often than this in harmless text of the same length are reported.
 MAX_EXPECTED = 0.01
-MAX_WORDS = 20_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -52,22 +51,25 @@ def maximal_segments(scored: list[tuple[int, float]], drift: float) -> list[tupl
     ``scored`` lists the positions with a positive score, in order; every
     other position scores ``-drift``. Returns (first, last, score).
     """
-    stack: list[list[float]] = []  # first, last, sum before it, sum with it
+    # Each segment: first, last, sum before it, sum with it, place of the nearest earlier one with a smaller sum before it.
+    stack: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for position, weight in scored:
         total -= drift * (position - at)
-        segment = [position, position, total, total + weight]
-        total, at = total + weight, position + 1
-        while stack:
-            k = len(stack) - 1
-            while k >= 0 and stack[k][2] >= segment[2]:
-                k -= 1
-            if k < 0 or stack[k][3] >= segment[3]:
+        first, low, high = position, total, total + weight
+        total, at = high, position + 1
+        k = len(stack) - 1
+        while True:
+            # Segments passed over here lie above a smaller sum, so nothing looks at them again.
+            while k >= 0 and stack[k][2] >= low:
+                k = stack[k][4]
+            if k < 0 or stack[k][3] >= high:
                 break
-            segment[0], segment[2] = stack[k][0], stack[k][2]
+            first, _, low, _, below = stack[k]
             del stack[k:]
-        stack.append(segment)
-    return [(int(a), int(b), high - low) for a, b, low, high in stack]
+            k = below
+        stack.append((first, position, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in stack]
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, fit_rows: int = FIT_
     order = (F.xxhash64("doc_id"), "doc_id")
     chosen = known.where("toxic = 1").orderBy(*order).limit(fit_rows).unionAll(
         known.where("toxic = 0").orderBy(*order).limit(fit_rows))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most 2 * fit_rows rows
+    # At most 2 * fit_rows rows: of several texts under one id, one is taken.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     counts = word_uses(sample)
     totals = counts.where(~F.col("key").endswith("*")).agg(F.sum("toxic"), F.sum("other")).first()
     n_toxic, n_other = totals[0] or 0, totals[1] or 0
@@ -163,7 +166,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, fit_rows: int = FIT_
     telling = (
         counts.select("key", "toxic", "other", odds.alias("odds"), (odds / F.sqrt(1 / in_toxic + 1 / in_other)).alias("z"))
         .where((F.col("z") > MIN_Z) & (F.col("odds") > MIN_ODDS))
-        .orderBy(F.desc("z"), "key").limit(MAX_WORDS).collect()
+        .orderBy(F.desc("z"), "key").collect()  # no more keys than the sample has
     )
     # Words and stems overlap; counting each use under its shortest telling key counts it once.
     chosen_keys = {r.key for r in telling}
@@ -221,7 +224,8 @@ def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_i
 
     Passages are code-point offsets with their scores. A null text counts as
     empty, has no passages and is scored like an empty one. Repeated rows
-    each give a row; columns not in ``keep`` play no part.
+    each give a row; columns not in ``keep`` play no part. Time grows in
+    proportion to a text's length, however many telling words it has.
     """
     passage = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                             T.StructField("score", T.DoubleType())])

@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -261,6 +262,29 @@ def test_maximal_segments():
         assert all(s == pytest.approx(sum(scores[a:b + 1])) for a, b, s in found)
 
 
+def test_all_maximal_segments_equal_brute_force():
+    def split_at_best(scores, start):
+        """The best segment, then those left and right of it likewise."""
+        sums = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)}
+        if not sums or max(sums.values()) <= 0:
+            return []
+        a, b = max(sums, key=sums.get)
+        return split_at_best(scores[:a], start) + [(start + a, start + b - 1)] + split_at_best(scores[b:], start + b)
+
+    for seed in range(200):
+        rng = np.random.default_rng(seed)
+        scores = [float(x) if x > 0 else -0.7 for x in rng.normal(0, 1, 18)]
+        found = toxicity.maximal_segments([(i, x) for i, x in enumerate(scores) if x > 0], 0.7)
+        assert [(a, b) for a, b, _ in found] == split_at_best(scores, 0)
+
+
+def test_long_texts_take_linear_time():
+    # Ever lower sums keep every segment apart from those before it.
+    start = time.process_time()
+    assert len(toxicity.maximal_segments([(3 * i, 1.0) for i in range(100_000)], 1.0)) == 100_000
+    assert time.process_time() - start < 1
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
 def test_held_out_accuracy(spark, kind, nothing):
     rng = random.Random(2)
