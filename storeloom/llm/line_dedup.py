@@ -9,8 +9,7 @@ line stays (smallest ``doc_id``, then place in the text).
 A signature takes one hash for each shingle: hashes are dealt to bins, each
 bin keeps its smallest, and an empty bin borrows from the next. Twenty bands
 of five bins meet with a probability of over 99.9 % from a similarity of 0.8
-on. Buckets with the same members are compared once, and those of the later
-bands only if the first bands have not connected all their lines already.
+on. Buckets with the same members are compared once.
 """
 
 from __future__ import annotations
@@ -35,7 +34,6 @@ from storeloom.operators.materialize import materialize
 SHINGLE = 6
 BANDS, ROWS = 20, 5
 BINS = BANDS * ROWS
-FIRST_BANDS = 5
 SIMILARITY = 0.8
 # Characters among which equal lines are signed once, signed together, and compared in one part.
 CHARS_AT_ONCE = 1 << 21
@@ -198,30 +196,15 @@ def _link(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Lines that share a band with another: ``key, line, late``, equal buckets only once.
-
-    ``late`` buckets come from none of the first bands.
-    """
-    bucket = Window.partitionBy("value")
-    # The lowest bit of a band's key tells whether it is one of the first.
-    late = F.when(F.col("band") < FIRST_BANDS, 0).otherwise(1).cast("long")
+    """Lines that share a band with another: ``key, line``, equal buckets only once."""
+    bucket = Window.partitionBy("band")
     shared = (
-        lines.where("size(bands) > 0").select("line", F.posexplode("bands").alias("band", "value"))
-        .select("line", F.shiftleft("value", 1).bitwiseOR(late).alias("value"))
-        .select("line", F.col("value").bitwiseAND(F.lit(1)).alias("late"), F.min("line").over(bucket).alias("low"),
-                F.max("line").over(bucket).alias("high"), F.count("*").over(bucket).alias("n"),
-                F.bit_xor("line").over(bucket).alias("all"))
+        lines.where("size(bands) > 0").select("line", F.explode("bands").alias("band"))
+        .select("line", F.min("line").over(bucket).alias("low"), F.max("line").over(bucket).alias("high"),
+                F.count("*").over(bucket).alias("n"), F.bit_xor("line").over(bucket).alias("all"))
         .where("low != high")
     )
-    return shared.groupBy(F.xxhash64("low", "high", "n", "all").alias("key"), "line").agg((F.min("late") == 1).alias("late"))
-
-
-def _unconnected(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """The candidates of buckets whose lines are not all in one group yet."""
-    named = candidates.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
-        "line_group", F.coalesce("component", "line"))
-    several = named.groupBy("key").agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low != high")
-    return candidates.join(several.select("key"), "key", "left_semi")
+    return shared.select(F.xxhash64("low", "high", "n", "all").alias("key"), "line").distinct()
 
 
 def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -253,7 +236,7 @@ def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _links_in(candidates: DataFrame, line_texts: DataFrame, similarity: float) -> DataFrame:
     """Links between the alike lines of each bucket."""
-    sized = candidates.select("key", "line").join(line_texts.select("line", "chars"), "line")
+    sized = candidates.join(line_texts.select("line", "chars"), "line")
     compared = in_parts(sized, "line", GROUP_CHARS, F.col("chars")).join(line_texts, "line")
     ordered = compared.select("key", "part", "line", "text").repartition("key", "part").sortWithinPartitions("key", "part", "line")
     return ordered.mapInArrow(lambda b: _link(b, similarity), "a long, b long")
@@ -273,9 +256,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = materialize(texts.mapInArrow(_sign, _LINES), "lines")
     candidates = materialize(_candidates(lines), "alike-lines")
     line_texts = materialize(_texts_of(candidates.select("line").distinct(), texts), "line-texts")
-    groups = connected_components(_links_in(candidates.where("not late"), line_texts, similarity))
-    later = _links_in(materialize(_unconnected(candidates.where("late"), groups), "unconnected-lines"), line_texts, similarity)
-    groups = connected_components(groups.unionAll(later))
+    groups = connected_components(_links_in(candidates, line_texts, similarity))
     named = lines.select("line", "text_key", "doc_id", "line_no").join(
         groups.withColumnRenamed("node", "line"), "line", "left").select(
         F.coalesce("component", "line").alias("line_group"), "text_key", "doc_id", "line_no")
