@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeloom.jobs.common import context
 from storeloom.operators.materialize import materialize
-from storeloom.plans import marts, orders, quality, roas, validation
+from storeloom.plans import baskets, dimensions, marts, order_trace, orders, quality, roas, validation
 from storeloom.plans.warehouse_load import RunFailed
 from storeloom.sinks.tables import Warehouse
 
@@ -191,6 +191,18 @@ def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     return context(spark, root).mart("dashboard_summary")
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than by chance."""
+    c = context(spark, root)
+    return baskets.products_bought_together(c.tables["line_products"], dimensions.dim_product(c.tables["product_catalog"], c.settings.now))
+
+
+def order_load_trace(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every order id in the department files."""
+    c = context(spark, root)
+    return order_trace.order_load_trace(c.tables, c.settings.calendar_start, c.settings.calendar_end)
+
+
 # ------------------------------------------------------------ ROAS marts
 
 

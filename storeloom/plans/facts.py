@@ -177,6 +177,11 @@ def _gross(quantity: Column) -> Column:
     return F.when(unknown, F.lit(0)).when(quantity <= MAX_QUANTITY, amount).cast("decimal(14,2)")
 
 
+def gross_amounts(prices: DataFrame) -> DataFrame:
+    """Gross amount of every order with price lines, as in the order fact: ``order_id, gross_amount``."""
+    return price_line_totals(prices).select("order_id", _gross(F.col("total_quantity")).alias("gross_amount"))
+
+
 def order_facts(tables, star: Star, now: datetime, rules: OrderFactRules = FULL_REFRESH) -> DataFrame:
     """One fact row per dated, deduplicated order under the given rules."""
     return assemble_order_facts(reduce_order_sides(tables, rules.complete_lines_only), star, now, rules)
