@@ -8,8 +8,11 @@ words stored around the rarest term settle whether the whole phrase stands
 there. Windows whose two terms stand nearly at their distance are proximity
 matches.
 
-Up to a stated number of windows, their table is sent whole to every task;
-beyond it, terms and texts are shuffled on the term. All work is done by built-in functions.
+Up to a stated number of windows, their table is sent whole to every task.
+Beyond it, terms with their positions are shuffled on the term, and each text
+that holds one of the terms sought is fetched once for the words around it.
+All work is done by built-in functions. A text is held as one array of words,
+so very long ones need memory in proportion to their length.
 """
 
 from __future__ import annotations
@@ -76,21 +79,32 @@ class PhraseIndex:
     reach: int
 
 
-def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = SLOP) -> PhraseIndex:
+def _words_around(docs: DataFrame, places: DataFrame, around: Column) -> DataFrame:
+    """Add the words around each of ``places``; every text is moved once, however many places it has."""
+    found = places.groupBy("text_key").agg(F.collect_set(F.struct("term", "position", "rare", "second")).alias("found"))
+    texts = docs.dropDuplicates(["text_key"]).join(found, "text_key").select("text_key", _pieces(F.col("text")).alias("pieces"), "found")
+    return texts.select("text_key", "pieces", F.inline("found")).select("term", "text_key", "position", "second", around)
+
+
+def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = SLOP,
+                sent_windows: int = SENT_WINDOWS) -> PhraseIndex:
     """Index all ``docs`` (``text_key, text``) for the windows of ``benchmark`` (``item_id, text``).
 
-    Proximity matches can be asked for up to ``slop``.
+    Proximity matches can be asked for up to ``slop``. The result is the same
+    whether or not the windows are few enough to be sent to every task.
     """
     reach = width - 1 + slop
     windows = materialize(test_windows(benchmark, width), "test-windows")
-    few = windows.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS
+    few = windows.limit(sent_windows + 1).count() <= sent_windows
     send = F.broadcast if few else (lambda table: table)
     # Full lower case only brings together more than is needed; the phrase check is exact.
     terms = windows.select("window_id", F.posexplode("words").alias("place", "word")).select(
         "window_id", "place", F.lower("word").alias("term"))
     vocabulary = terms.select("term").distinct()
     tokens = docs.select(F.explode(_pieces(F.col("text"))).alias("word")).select(F.lower("word").alias("term"))
-    uses = tokens.join(send(vocabulary), "term").groupBy("term").agg(F.count("*").alias("uses"))
+    if few:
+        tokens = tokens.join(send(vocabulary), "term")
+    uses = tokens.groupBy("term").agg(F.count("*").alias("uses"))
     # A window of one word is looked up by that word twice.
     by_use = F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "term", "place")))
     rarest = terms.join(uses, "term", "left").groupBy("window_id").agg(by_use.alias("t")).select(
@@ -102,13 +116,16 @@ def build_index(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
         .groupBy("term").agg(F.max("rare").alias("rare"), F.max("second").alias("second"))
     )
     around = F.when(F.col("rare"), F.slice("pieces", F.greatest(F.lit(1), F.col("position") + 1 - reach), F.least(
-        F.lit(2 * reach + 1), F.col("position") + 1 + reach)))
-    postings = materialize(
-        docs.select("text_key", _pieces(F.col("text")).alias("pieces"))
-        .select("text_key", "pieces", F.posexplode("pieces").alias("position", "word"))
-        .withColumn("term", F.lower("word")).join(send(wanted), "term")
-        .select("term", "text_key", "position", "second", around.alias("around")), "postings")
-    return PhraseIndex(send(windows), postings, reach)
+        F.lit(2 * reach + 1), F.col("position") + 1 + reach))).alias("around")
+    pieces = docs.select("text_key", _pieces(F.col("text")).alias("pieces"))
+    term = F.lower("word").alias("term")
+    if few:
+        places = pieces.select("text_key", "pieces", F.posexplode("pieces").alias("position", "word")).select("*", term)
+        postings = places.join(send(wanted), "term").select("term", "text_key", "position", "second", around)
+    else:
+        places = pieces.select("text_key", F.posexplode("pieces").alias("position", "word")).select("text_key", "position", term)
+        postings = _words_around(docs, places.join(wanted, "term"), around)
+    return PhraseIndex(send(windows), materialize(postings, "postings"), reach)
 
 
 def _candidates(index: PhraseIndex) -> DataFrame:
@@ -146,7 +163,8 @@ def near_matches(index: PhraseIndex, slop: int = SLOP) -> DataFrame:
     return _candidates(index).where(F.exists(nearby, lambda w: F.lower(w) == F.col("other.term"))).select("text_key", "items")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
+                  sent_windows: int = SENT_WINDOWS) -> DataFrame:
     """Return ``doc_id, text_key, n_words, n_hit, items, near_items`` for every row of ``docs``.
 
     ``n_hit`` counts the words inside any window of the benchmark, ``items``
@@ -156,7 +174,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     play no part. An empty benchmark leaves every text clean.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), "doc_id", "text")
-    index = build_index(texts, benchmark, width)
+    index = build_index(texts, benchmark, width, sent_windows=sent_windows)
     spans = F.array_sort(F.collect_set(F.struct("start", "end")))
     covered = F.aggregate(
         spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),

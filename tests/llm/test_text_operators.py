@@ -107,6 +107,32 @@ def test_contamination(spark, docs, rows, nothing):
     assert contamination.drop_contaminated(nothing, items).columns == nothing.columns
 
 
+def test_contamination_equals_brute_force_for_few_and_many_windows(spark, docs, rows):
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    passages = [(str(i), " ".join(split(rows[i][1])[5:5 + 9 * i])) for i in range(12)] + [("shared", rows[43][1]), ("none", "?!")]
+    windows = {}
+    for item, text in passages:
+        words = split(text)
+        for i in range(max(1, len(words) - 12) if words else 0):
+            windows.setdefault(tuple(words[i:i + 13]), set()).add(item)
+    want = Counter()
+    for doc_id, text, _ in rows:
+        words, hit, items = split(text), set(), set()
+        for size in {len(w) for w in windows}:
+            for i in range(len(words) - size + 1):
+                found = windows.get(tuple(words[i:i + size]), ())
+                items.update(found)
+                hit.update(range(i, i + size) if found else ())
+        want[doc_id, len(words), len(hit), tuple(sorted(items))] += 1
+    table = spark.createDataFrame(passages, "item_id string, text string")
+    near = []
+    for sent in (contamination.SENT_WINDOWS, 0):
+        out = contamination.contamination(docs, table, sent_windows=sent).collect()
+        assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.items)) for r in out) == want
+        near.append(Counter((r.doc_id, tuple(r.near_items)) for r in out))
+    assert near[0] == near[1]
+
+
 def test_words_put_into_a_passage_leave_it_near(spark):
     common = [f"common{i}" for i in range(11)]
     item = spark.createDataFrame([(7, " ".join(["first", *common, "last"]))], "item_id long, text string")
