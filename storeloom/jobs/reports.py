@@ -292,7 +292,8 @@ def check_business_rules(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Post-load quality suite, stored as ``quality_issues``; fails the run on CRITICAL."""
     c = context(spark, root)
-    issues = Warehouse(spark).replace("quality_issues", quality.quality_issues(c.warehouse_tables(), c.settings.as_of))
+    tables = {**c.warehouse_tables(), "fact_orders": materialize(c.fact_orders, "fact")}
+    issues = Warehouse(spark).replace("quality_issues", quality.quality_issues(tables, c.settings.as_of))
     return quality.quality_report(issues)
 
 
@@ -337,7 +338,7 @@ def dimension_load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of the loaded order fact."""
-    return quality.fact_load_summary(context(spark, root).fact_orders)
+    return quality.fact_load_summary(materialize(context(spark, root).fact_orders, "fact"))
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:

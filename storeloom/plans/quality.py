@@ -126,18 +126,29 @@ def check_duplicate_keys(tables: Mapping[str, DataFrame], keys: Sequence[tuple[s
 
 
 def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
-    """Non-null fact keys with no dimension row (CRITICAL), and NULL keys."""
-    frames = []
+    """Non-null fact keys with no dimension row (CRITICAL), and NULL keys.
+
+    All keys are checked in one pass: those of the fact and those that its
+    dimensions know are stacked as (column, key) pairs and counted together,
+    so a key shared by many orders is one row of each task in the shuffle.
+    """
+    columns = [fk for fk, _, _ in relations]
+    used = fact.select(*[F.col(c).cast("bigint").alias(c) for c in columns]).unpivot([], columns, "column_name", "key")
+    pairs = used.select("column_name", "key", F.lit(1).alias("orders"), F.lit(False).alias("known"))
+    served: dict[tuple[str, str], list[str]] = {}
     for fk, dim, pk in relations:
-        keys = dims[dim].select(F.col(pk).alias(fk)).distinct().withColumn("_found", F.lit(True))
-        per_key = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-        j = per_key.join(keys, fk, "left")
-        frames.append(j.agg(
-            F.coalesce(F.sum(F.when(F.col(fk).isNotNull() & F.col("_found").isNull(), F.col("n"))), F.lit(0))
-            .cast("bigint").alias("orphan_count"),
-            F.coalesce(F.sum(F.when(F.col(fk).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        ).select(F.lit(fk).alias("column_name"), "orphan_count", "null_count"))
-    out = union_all(frames)
+        served.setdefault((dim, pk), []).append(fk)
+    for (dim, pk), fks in served.items():
+        pairs = pairs.unionAll(dims[dim].select(
+            F.explode(F.array(*map(F.lit, fks))), F.col(pk).cast("bigint"), F.lit(0), F.lit(True)))
+    # One empty pair for each column, so that empty tables are reported too.
+    pairs = pairs.unionAll(fact.sparkSession.createDataFrame([(c, None, 0, True) for c in columns],
+                                                             "column_name string, key bigint, orders int, known boolean"))
+    per_key = pairs.groupBy("column_name", "key").agg(F.sum("orders").alias("orders"), F.max("known").alias("known"))
+    out = per_key.groupBy("column_name").agg(
+        F.sum(F.when(F.col("key").isNotNull() & ~F.col("known"), F.col("orders")).otherwise(0)).alias("orphan_count"),
+        F.sum(F.when(F.col("key").isNull(), F.col("orders")).otherwise(0)).alias("null_count"),
+    )
     passed = F.col("orphan_count") == 0
     return out.select("column_name", "orphan_count", "null_count", passed.alias("passed"),
                       _sev(passed, CRITICAL).alias("severity"))
@@ -335,17 +346,37 @@ def dimension_load_summary(dims: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def key_bitmaps(df: DataFrame, column: str) -> DataFrame:
+    """The integers of a column as ``bucket, bits``: one bitmap for each range of 32,768 values.
+
+    Bitmaps of several loads can be joined with ``bitmap_or_agg`` and still
+    count every value once.
+    """
+    return df.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(column).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("bits"))
+
+
+def _distinct_keys(df: DataFrame, column: str, name: str) -> DataFrame:
+    counted = key_bitmaps(df, column).agg(F.sum(F.bitmap_count("bits")))
+    return counted.toDF(name).select(F.coalesce(name, F.lit(0)).cast("bigint").alias(name))
+
+
 def fact_load_summary(fact: DataFrame) -> DataFrame:
-    """One row describing a loaded order fact."""
-    return fact.agg(
+    """One row describing a loaded order fact.
+
+    Distinct keys are counted in bitmaps, each over its own column of the
+    fact, which should therefore be a stored table.
+    """
+    totals = fact.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
         F.count_distinct("order_id").cast("bigint").alias("distinct_orders"),
-        F.count_distinct("order_date_key").cast("bigint").alias("distinct_dates"),
-        F.count_distinct("customer_key").cast("bigint").alias("distinct_customers"),
-        F.count_distinct("merchant_key").cast("bigint").alias("distinct_merchants"),
         F.count_if(F.col("on_time_delivery")).cast("bigint").alias("on_time_count"),
         F.min("updated_at").alias("oldest_update"),
         F.max("updated_at").alias("newest_update"),
+    )
+    return combine_rows(
+        totals, _distinct_keys(fact, "order_date_key", "distinct_dates"),
+        _distinct_keys(fact, "customer_key", "distinct_customers"), _distinct_keys(fact, "merchant_key", "distinct_merchants"),
     ).select(
         "total_rows", "distinct_orders", "distinct_dates", "distinct_customers", "distinct_merchants",
         "on_time_count", percent("on_time_count", "total_rows", 2, 7).alias("on_time_pct"),

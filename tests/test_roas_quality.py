@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from storeloom.plans import quality, roas
 
 
@@ -62,6 +64,22 @@ def test_foreign_key_example(spark):
     assert (row.orphan_count, row.null_count, row.severity) == (1, 1, "CRITICAL")
 
 
+def test_foreign_keys_of_two_roles_and_of_an_empty_fact(spark):
+    fact = spark.createDataFrame([(1, 5), (1, 6), (None, 7), (3, 7)], "order_date_key bigint, estimated_arrival_key int")
+    days = spark.createDataFrame([(1,), (5,), (5,), (None,)], "date_key int")
+    roles = [(c, "dim_date", "date_key") for c in fact.columns]
+    count = lambda f: {r.column_name: (r.orphan_count, r.null_count, r.passed) for r in quality.check_foreign_keys(f, {"dim_date": days}, roles).collect()}
+    assert count(fact) == {"order_date_key": (1, 1, False), "estimated_arrival_key": (3, 0, False)}
+    assert count(fact.limit(0)) == dict.fromkeys(fact.columns, (0, 0, True))
+
+
+def test_bitmaps_count_every_key_once_across_loads(spark):
+    keys = [None, -40_000, -1, 0, 1, 1, 32_768, 32_769, 20_240_630, 20_240_630]
+    first, second = (quality.key_bitmaps(spark.createDataFrame([(k,) for k in part], "k bigint"), "k") for part in (keys, keys[3:] + [9]))
+    merged = first.unionAll(second).groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    assert merged.agg(F.sum(F.bitmap_count("bits"))).first()[0] == len({*keys, 9} - {None})
+
+
 def test_profile_repeat_flag(spark):
     one = spark.createDataFrame([(i,) for i in [1, 1, 2, 3, 4, 5, 6, 7, 8, 9]], "v int")
     two = spark.createDataFrame([(i,) for i in [1, 1, 1, 3, 4, 5, 6, 7, 8, 9]], "v int")
