@@ -17,10 +17,11 @@ def delivery_columns(delay: Column | str) -> dict[str, Column]:
 
     A NULL delay counts as 0. ``Delivered`` at 0, ``Delayed`` above,
     ``Unknown`` below (early). Hours are 24 + 24 * delay; on time means at
-    most 48 hours and delivered, which reduces to a delay of exactly 0.
+    most 48 hours and delivered, which reduces to a delay of exactly 0. Hours
+    beyond a 32-bit integer are NULL.
     """
     d = F.coalesce(_col(delay), F.lit(0))
-    hours = (F.lit(24) + F.lit(24) * d).cast("int")
+    hours = (F.lit(24) + F.lit(24) * d.cast("bigint")).try_cast("int")
     status = F.when(d == 0, "Delivered").when(d > 0, "Delayed").otherwise("Unknown")
     return {
         "delivery_status": status,

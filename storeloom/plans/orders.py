@@ -46,11 +46,15 @@ def price_line_aggregates() -> list:
 
     Summing cents as ``bigint`` keeps the addition in 64-bit arithmetic;
     a decimal sum would widen past 18 digits and fall back to arbitrary
-    precision. Exact for any order whose prices total below 9.2e16.
+    precision. Exact for any order whose prices total below 9.2e16. Quantities
+    that add up beyond 64 bits give the largest total there is, which no order
+    row can hold: the order is then loaded without quantity and amounts.
     """
+    parsed = parse_quantity("quantity")
+    beyond = F.when(F.count(parsed) > 0, F.lit((1 << 63) - 1))
     return [
         F.count(F.lit(1)).cast("bigint").alias("price_lines"),
-        F.sum(parse_quantity("quantity")).cast("bigint").alias("total_quantity"),
+        F.coalesce(F.try_sum(parsed).cast("bigint"), beyond).alias("total_quantity"),
         F.sum((F.col("price") * 100).cast("bigint")).alias("price_cents"),
         F.count("price").cast("bigint").alias("price_count"),
     ]

@@ -118,6 +118,19 @@ def test_legacy_sales_picks_lowest_line(spark):
     assert f["ORD1"].on_time_delivery is True and f["ORD2"].on_time_delivery is None
 
 
+def test_sums_and_delays_beyond_their_type_do_not_stop_the_load(spark):
+    # Made-up typing errors: two quantities that only together pass 64 bits, and delays of a hundred million days.
+    lines = [(0, "ORD1", D("10.00"), "9000000000000000000"), (1, "ORD1", D("10.00"), "9000000000000000000"), (2, "ORD2", D("10.00"), "2")]
+    t = make_tables(spark, line_prices=lines, order_headers=[(f"ORD{i}", "USER1", None, DAY) for i in (1, 2, 3)],
+                    delivery_delays=[(0, "ORD2", 100_000_000), (1, "ORD3", -100_000_000)])
+    star = facts.build_star(spark, t, RunSettings(now=NOW))
+    f = {r.order_id: r for r in facts.fact_orders(t, star, NOW).collect()}
+    assert {i: r.quantity for i, r in f.items()} == {"ORD1": None, "ORD2": 2, "ORD3": 1}
+    assert f["ORD1"].gross_amount is None and f["ORD2"].gross_amount == D("20.00")
+    assert [(f[i].delivery_status, f[i].processing_time_hours, f[i].on_time_delivery) for i in ("ORD2", "ORD3")] == [
+        ("Delayed", None, False), ("Unknown", None, False)]
+
+
 def test_order_with_quantity_out_of_range_stays_without_amounts(spark):
     # Made-up typing errors: one beyond an integer, one of thirteen digits.
     lines = [(0, "ORD1", D("10.00"), "3000000000px"), (1, "ORD2", D("10.00"), "9999999999999"), (2, "ORD3", D("10.00"), "2")]
