@@ -30,10 +30,10 @@ class KeyTable:
         slots = F.array(key.bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned(key, 32).bitwiseAND(F.lit(size - 1)))
         rows = (
             keys.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
         )
         bits = np.zeros(size // 64, np.int64)
-        bits[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64)
+        bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
         return cls(bits.view(np.uint64))
 
     def has(self, keys: np.ndarray) -> np.ndarray:

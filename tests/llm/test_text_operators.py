@@ -12,6 +12,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 
 from storeloom.llm import (bpe, chat, components, contamination, line_dedup, pii, quality_ranking, quality_rules,
                            repeats, simhash, toxicity)
+from storeloom.llm.key_table import KeyTable
 
 SCHEMA = "doc_id long, text string, n_words string"
 
@@ -263,6 +265,16 @@ def test_lines_just_alike_enough_share_a_band():
     assert apart.sum() <= 4
 
 
+def test_a_key_table_takes_little_more_memory_than_its_bits(spark):
+    keys = spark.range(300_000).select(F.xxhash64("id").alias("key"))
+    tracemalloc.start()
+    table = KeyTable.of(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * table.bits.nbytes
+    assert table.has(np.array([r.key for r in keys.limit(1000).collect()], np.int64).view(np.uint64)).all()
+
+
 def test_similarity_of_many_lines_at_once(monkeypatch):
     rng = random.Random(3)
     base = " ".join(_words(rng, 30))
