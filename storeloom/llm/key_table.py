@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So many bits for each key, at most 32 MB in all.
-BITS_PER_KEY, MAX_BITS = 32, 1 << 28
+# So many bits for each key, at most 16 MB in all: the driver holds the table several times over while it is sent out.
+BITS_PER_KEY, MAX_BITS = 32, 1 << 27
 
 
 class KeyTable:
