@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from storeloom.operators.grouping import compare_rows
 from storeloom.operators.keys import rank_int_key, rank_rows
 
 
@@ -32,3 +33,10 @@ def test_rank_rows_independent_of_partition_count(spark):
     a = {r.v: r.n for r in rank_rows(df.repartition(3), ["v"], "n").collect()}
     b = {r.v: r.n for r in rank_rows(df.repartition(17), ["v"], "n").collect()}
     assert a == b
+
+
+def test_rows_are_compared_with_repeats_and_nulls_in_one_pass(spark):
+    first = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "id int, name string")
+    second = spark.createDataFrame([(1, None), (3, "b"), (3, "b"), (3, "b"), (4, "c")], "id int, name string")
+    assert compare_rows(first, second).first() == (4, 5, 2, 3)
+    assert compare_rows(first.limit(0), second.limit(0)).first() == (0, 0, 0, 0)
