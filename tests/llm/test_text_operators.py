@@ -265,6 +265,20 @@ def test_lines_just_alike_enough_share_a_band():
     assert apart.sum() <= 4
 
 
+def test_ranking_weighs_all_pairs(spark):
+    # Made up for the test: feature rows of two overlapping classes.
+    rng = np.random.default_rng(5)
+    good = rng.random(400) < 0.4
+    x = rng.normal(size=(400, quality_ranking.N_FEATURES)) + 0.3 * good[:, None]
+    rows = spark.createDataFrame([(bool(g), row.tolist()) for g, row in zip(good, x)], "good boolean, x array<double>")
+    model = quality_ranking.fit_pairs(rows.repartition(3))
+    z = (x - model.mean) / model.scale
+    d = (z[good][:, None] - z[~good][None]).reshape(-1, x.shape[1])
+    gradient = -(d / (1 + np.exp(d @ model.weights))[:, None]).mean(0) + 1e-3 * model.weights
+    assert np.abs(gradient).max() < 1e-3
+    assert (model.worth(x) > model.cut).sum() == good.sum()
+
+
 def test_a_key_table_takes_little_more_memory_than_its_bits(spark):
     keys = spark.range(300_000).select(F.xxhash64("id").alias("key"))
     tracemalloc.start()
