@@ -8,11 +8,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from storeloom.jobs import reports
 from storeloom.jobs.common import context
 from storeloom.plans import baskets
+from storeloom.plans.order_trace import order_load_trace
+from storeloom.settings import CALENDAR_END, CALENDAR_START
 from tables import make_tables
 
 
@@ -58,3 +61,20 @@ def test_trace_equals_the_tables_and_the_fact(spark):
     lost = [r for r in rows.values() if r.outcome == "no header"]
     assert lost and all(r.similar_order_id == min(tidy[r.order_id.strip(" ").upper()], default=None) for r in lost)
     assert all(r.similar_order_id is None for r in rows.values() if r.outcome != "no header")
+
+
+def test_trace_stays_spread_over_tasks(spark):
+    tables = make_tables(spark, order_headers=[(f"ORD{i}", None, None, CALENDAR_START) for i in range(200)],
+                         line_prices=[(0, "ord5 ", None, None)])
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in plain}
+    try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
+        trace = order_load_trace(tables, CALENDAR_START, CALENDAR_END)
+        sizes = [r.orders for r in trace.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("orders"), F.count("similar_order_id")).collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(sizes) < sum(sizes) / 2
