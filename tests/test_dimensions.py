@@ -8,6 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 from tables import make_tables
 
+from storeloom.operators.merge import merge_dimension
 from storeloom.plans import dimensions as dims
 
 NOW = datetime(2024, 6, 30)
@@ -91,3 +92,19 @@ def test_calendar(spark):
     assert len(cal) == 2192 and cal[0].full_date.isoformat() == "2020-01-01" and cal[0].date_key == 1
     assert cal[-1].full_date.isoformat() == "2025-12-31"
     assert dims.extend_calendar(dims.dim_date(spark), spark, cal[0].full_date, cal[-1].full_date).count() == 2192
+
+
+def test_a_reload_computes_its_members_once(spark):
+    now = datetime(2024, 6, 30)
+    existing = dims.dim_staff(make_tables(spark)["staff_roster"], now)
+    computed = spark.sparkContext.accumulator(0)
+
+    def number(text):
+        computed.add(1)
+        return int(text)
+
+    members = spark.createDataFrame([("1", "Ann"), ("2", "Ben"), ("3", None)], "id string, staff_name string").select(
+        F.udf(number, "int").asNondeterministic()("id").alias("staff_id"), "staff_name")
+    merged = merge_dimension(existing, members, "staff_id", "staff_key", ["staff_name"], dims.ts(now), dims.new_member_defaults(now))
+    assert [(r.staff_key, r.staff_id) for r in merged.sort("staff_key").collect()] == [(1, 1), (2, 2), (3, 3)]
+    assert computed.value == 3
