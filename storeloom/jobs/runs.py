@@ -36,7 +36,7 @@ def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     """Store the tables behind the marts, publish every mart, store daily sales; rows per mart."""
     c = context(spark, root)
     w = Warehouse(spark)
-    c.store_mart_tables(w)
+    c.store_mart_tables(w, by_order=True)
     return warehouse_load.publish_marts(w, c.settings)
 
 

@@ -63,6 +63,22 @@ def test_views_follow_the_fact_and_daily_sales_wait(stored):
     warehouse.replace("fact_orders", old)
 
 
+def test_marts_join_bucketed_tables_without_a_shuffle(spark, stored):
+    c, plain = stored
+    warehouse = Warehouse(spark, "marts_by_order")
+    c.store_mart_tables(warehouse, by_order=True)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("dashboard_summary", "campaign_effectiveness", "monthly_roas"):
+            mart = mart_views.publish_view(warehouse, name, c.settings.calendar_start)
+            plan = mart._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin [order_id" in plan and "hashpartitioning(order_id" not in plan, name
+            assert mart.collect() == mart_views.publish_view(plain, name, c.settings.calendar_start).collect(), name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_views_over_empty_tables(spark, stored):
     c, full = stored
     warehouse = Warehouse(spark, "marts_empty")
