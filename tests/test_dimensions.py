@@ -5,11 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 from tables import make_tables
 
+from storeloom.jobs.common import context
 from storeloom.operators.merge import merge_dimension
 from storeloom.plans import dimensions as dims
+from storeloom.plans import warehouse_load
+from storeloom.sinks.tables import Warehouse
 
 NOW = datetime(2024, 6, 30)
 
@@ -108,3 +112,15 @@ def test_a_reload_computes_its_members_once(spark):
     merged = merge_dimension(existing, members, "staff_id", "staff_key", ["staff_name"], dims.ts(now), dims.new_member_defaults(now))
     assert [(r.staff_key, r.staff_id) for r in merged.sort("staff_key").collect()] == [(1, 1), (2, 2), (3, 3)]
     assert computed.value == 3
+
+
+def test_a_load_stopped_before_a_dimension_replaces_none(spark, small_root):
+    c, warehouse = context(spark, small_root), Warehouse(spark, "stopped_dimensions")
+
+    def stop(step: str) -> None:
+        if step == "dim_campaign":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse_load.load_dimensions(spark, c.tables, c.settings, warehouse, stop)
+    assert not any(warehouse.exists(name) for name in warehouse_load.DIMENSION_TABLES)
